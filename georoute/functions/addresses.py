@@ -5,14 +5,21 @@ characters); a network adds its prefix length, and its key is the first ``plen``
 bits. Keys of one family compare by plain string operations, so a prefix test is
 a ``substr`` and containment becomes an equi-join. Invalid text yields nulls,
 never an error. No Python runs per row.
+
+Each parsing step is bound once with :func:`let`, so the expression grows linearly
+with the steps. (Column-by-column staging would not survive the optimizer: pushing a
+filter on the result through the projections inlines every stage at each use.)
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _QUAD = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
+_TAIL = rf"^(.*:)({_QUAD})\z"
 _MAPPED_PREFIX = "0" * 80 + "1" * 16
 
 
@@ -20,130 +27,166 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and use it in ``body`` as often as needed."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def ipv4_bits(text: Column | str) -> Column:
     """32 bits of a dotted quad (four decimal parts 0-255, one to three digits), else null."""
-    t = _col(text)
-    parts = F.split(t, r"\.")
-    in_range = F.forall(parts, lambda p: p.try_cast("int") <= 255)
-    bits = F.array_join(F.transform(parts, lambda p: F.lpad(F.conv(p, 10, 2), 8, "0")), "")
-    return F.when(t.rlike(rf"^{_QUAD}\z") & in_range, bits)
+
+    def body(t: Column) -> Column:
+        return let(F.split(t, r"\."), lambda parts: F.when(
+            t.rlike(rf"^{_QUAD}\z") & F.forall(parts, lambda p: p.try_cast("int") <= 255),
+            F.array_join(F.transform(parts, lambda p: F.lpad(F.conv(p, 10, 2), 8, "0")), ""),
+        ))
+
+    return let(_col(text), body)
 
 
 def _hex_groups_valid(groups: Column) -> Column:
     return F.forall(groups, lambda g: g.rlike(r"^[0-9a-f]{1,4}\z"))
 
 
-def ipv6_bits(text: Column | str) -> Column:
-    """128 bits of RFC 4291 IPv6 text (any case, one '::' at most, optional dotted tail)."""
-    t = F.lower(_col(text))
-    tail_re = rf"^(.*:)({_QUAD})\z"
-    tail_bits = ipv4_bits(F.regexp_extract(t, tail_re, 2))
-    with_tail = F.concat(
-        F.regexp_extract(t, tail_re, 1),
-        F.lower(F.conv(F.substring(tail_bits, 1, 16), 2, 16)),
-        F.lit(":"),
-        F.lower(F.conv(F.substring(tail_bits, 17, 16), 2, 16)),
-    )
-    hexed = F.when(~t.contains("."), t).when(tail_bits.isNotNull(), with_tail)
+def _groups_to_bits(groups: Column) -> Column:
+    return F.array_join(F.transform(groups, lambda g: F.lpad(F.conv(g, 16, 2), 16, "0")), "")
+
+
+def _expand(h: Column) -> Column:
+    """Eight hex groups of colon text with at most one '::', or null when malformed."""
     empty = F.array().cast("array<string>")
-    head = F.substring_index(hexed, "::", 1)
-    rest = F.substring_index(hexed, "::", -1)
-    head_groups = F.when(head == "", empty).otherwise(F.split(head, ":"))
-    rest_groups = F.when(rest == "", empty).otherwise(F.split(rest, ":"))
-    n_known = F.size(head_groups) + F.size(rest_groups)
-    compressed = F.concat(
-        head_groups, F.array_repeat(F.lit("0"), F.greatest(8 - n_known, F.lit(0))), rest_groups
-    )
-    full = F.split(hexed, ":")
-    n_double = F.size(F.split(hexed, "::")) - 1
-    groups = (
-        F.when(
-            (n_double == 0) & (F.size(full) == 8) & _hex_groups_valid(full), full
-        ).when(
-            (n_double == 1)
-            & (n_known <= 7)
-            & _hex_groups_valid(head_groups)
-            & _hex_groups_valid(rest_groups),
-            compressed,
+
+    def split_side(side: Column) -> Column:
+        return F.when(side == "", empty).otherwise(F.split(side, ":"))
+
+    def body(parts: Column) -> Column:
+        hg, rg, full, nd = parts["hg"], parts["rg"], parts["full"], parts["nd"]
+        n_known = F.size(hg) + F.size(rg)
+        return F.when((nd == 0) & (F.size(full) == 8) & _hex_groups_valid(full), full).when(
+            (nd == 1) & (n_known <= 7) & _hex_groups_valid(hg) & _hex_groups_valid(rg),
+            F.concat(hg, F.array_repeat(F.lit("0"), F.greatest(8 - n_known, F.lit(0))), rg),
         )
+
+    parts = F.struct(
+        split_side(F.substring_index(h, "::", 1)).alias("hg"),
+        split_side(F.substring_index(h, "::", -1)).alias("rg"),
+        F.split(h, ":").alias("full"),
+        (F.size(F.split(h, "::")) - 1).alias("nd"),
     )
-    bits = F.array_join(F.transform(groups, lambda g: F.lpad(F.conv(g, 16, 2), 16, "0")), "")
-    return F.when(hexed.rlike(r"^[0-9a-f:]+\z"), bits)
+    return let(parts, body)
+
+
+def ipv6_bits(text: Column | str) -> Column:
+    """128 bits of RFC 4291 IPv6 text (any case, one '::' at most, optional dotted-quad
+    tail), else null."""
+
+    def with_tail(t: Column) -> Column:
+        return let(ipv4_bits(F.regexp_extract(t, _TAIL, 2)), lambda tb: F.when(
+            t.rlike(r"^[0-9a-f:.]+\z"),
+            F.when(~t.contains("."), t).when(
+                tb.isNotNull(),
+                F.concat(
+                    F.regexp_extract(t, _TAIL, 1),
+                    F.lower(F.conv(F.substring(tb, 1, 16), 2, 16)),
+                    F.lit(":"),
+                    F.lower(F.conv(F.substring(tb, 17, 16), 2, 16)),
+                ),
+            ),
+        ))
+
+    hexed = let(F.lower(_col(text)), with_tail)
+    return _groups_to_bits(_expand(hexed))
 
 
 def parse_address(text: Column | str) -> Column:
     """struct(family, bits) of client address text; '::ffff:a.b.c.d' is the IPv4 a.b.c.d.
+    Spellings of one address (case, zero compression, mapped form) give equal keys."""
 
-    Spellings of one address (case, zero compression, mapped form) give equal keys.
-    """
-    t = _col(text)
-    b4 = ipv4_bits(t)
-    b6 = ipv6_bits(t)
-    mapped = F.substring(b6, 1, 96) == F.lit(_MAPPED_PREFIX)
-    family = (
-        F.when(b4.isNotNull(), F.lit(4))
-        .when(b6.isNotNull() & mapped, F.lit(4))
-        .when(b6.isNotNull(), F.lit(6))
-    )
-    bits = (
-        F.when(b4.isNotNull(), b4)
-        .when(b6.isNotNull() & mapped, F.substring(b6, 97, 32))
-        .otherwise(b6)
-    )
-    return F.struct(family.cast("int").alias("family"), bits.alias("bits"))
+    def body(both: Column) -> Column:
+        b4, b6 = both["b4"], both["b6"]
+        mapped = b6.isNotNull() & (F.substring(b6, 1, 96) == F.lit(_MAPPED_PREFIX))
+        family = F.when(b4.isNotNull(), F.lit(4)).when(mapped, F.lit(4)).when(b6.isNotNull(), F.lit(6))
+        bits = F.when(b4.isNotNull(), b4).when(mapped, F.substring(b6, 97, 32)).otherwise(b6)
+        return F.struct(family.cast("int").alias("family"), bits.alias("bits"))
+
+    return let(_col(text), lambda t: let(
+        F.struct(ipv4_bits(t).alias("b4"), ipv6_bits(t).alias("b6")), body
+    ))
 
 
 def parse_network(text: Column | str) -> Column:
-    """struct(family, plen, prefix, host_bits) of CIDR text; nulls when the text is invalid.
-
-    The family follows the text (an IPv4-mapped tail is IPv6). ``prefix`` holds the
-    first ``plen`` bits; ``host_bits`` says whether any bit after them is set.
-    """
-    t = _col(text)
-    addr = F.substring_index(t, "/", 1)
-    length = F.substring_index(t, "/", -1)
-    one_slash = F.size(F.split(t, "/")) == 2
-    plen = F.when(length.rlike(r"^[0-9]{1,3}\z"), length.try_cast("int"))
-    b4 = ipv4_bits(addr)
-    b6 = ipv6_bits(addr)
-    family = (
-        F.when(one_slash & b4.isNotNull() & (plen <= 32), F.lit(4))
-        .when(one_slash & b4.isNull() & b6.isNotNull() & (plen <= 128), F.lit(6))
-    )
-    bits = F.when(family == 4, b4).when(family == 6, b6)
-    good_plen = F.when(family.isNotNull(), plen)
-    return F.struct(
-        family.cast("int").alias("family"),
-        good_plen.alias("plen"),
-        F.substring(bits, 1, good_plen).alias("prefix"),
-        F.substring(bits, good_plen + 1, 128).contains("1").alias("host_bits"),
-    )
+    """struct(family, plen, prefix, host_bits) of CIDR text, all null when invalid. The
+    family follows the text (an IPv4-mapped tail is IPv6); ``prefix`` is the first
+    ``plen`` bits and ``host_bits`` says whether a later bit is set."""
+
+    def body(p: Column) -> Column:
+        ok, plen, b4, b6 = p["ok"], p["plen"], p["b4"], p["b6"]
+        family = F.when(ok & b4.isNotNull() & (plen <= 32), F.lit(4)).when(
+            ok & b4.isNull() & b6.isNotNull() & (plen <= 128), F.lit(6)
+        )
+        bits = F.when(family == 4, b4).when(family == 6, b6)
+        good = F.when(family.isNotNull(), plen)
+        return F.struct(
+            family.cast("int").alias("family"),
+            good.alias("plen"),
+            F.substring(bits, 1, good).alias("prefix"),
+            F.substring(bits, good + 1, 128).contains("1").alias("host_bits"),
+        )
+
+    def split(t: Column) -> Column:
+        addr = F.substring_index(t, "/", 1)
+        length = F.substring_index(t, "/", -1)
+        return let(addr, lambda a: F.struct(
+            (F.size(F.split(t, "/")) == 2).alias("ok"),
+            F.when(length.rlike(r"^[0-9]{1,3}\z"), length.try_cast("int")).alias("plen"),
+            ipv4_bits(a).alias("b4"),
+            ipv6_bits(a).alias("b6"),
+        ))
+
+    return let(let(_col(text), split), body)
+
+
+def with_address_key(df: DataFrame, text: Column | str, family: str = "family", bits: str = "bits") -> DataFrame:
+    """Add ``family`` and ``bits`` of client address text (see :func:`parse_address`)."""
+    keyed = df.withColumn("_addr_key", parse_address(text))
+    return keyed.withColumn(family, F.col("_addr_key.family")).withColumn(
+        bits, F.col("_addr_key.bits")
+    ).drop("_addr_key")
+
+
+def with_network_key(df: DataFrame, text: Column | str, prefix: str = "") -> DataFrame:
+    """Add ``family``, ``plen``, ``prefix`` and ``host_bits`` of CIDR text (see
+    :func:`parse_network`)."""
+    keyed = df.withColumn("_net_key", parse_network(text))
+    for field in ("family", "plen", "prefix", "host_bits"):
+        keyed = keyed.withColumn(prefix + field, F.col(f"_net_key.{field}"))
+    return keyed.drop("_net_key")
 
 
 def ipv4_text(bits: Column | str) -> Column:
     """Dotted-quad text of 32 address bits."""
     b = _col(bits)
-    return F.concat_ws(
-        ".", *[F.conv(F.substring(b, 8 * i + 1, 8), 2, 10) for i in range(4)]
-    )
+    return F.concat_ws(".", *[F.conv(F.substring(b, 8 * i + 1, 8), 2, 10) for i in range(4)])
 
 
 def ipv6_text(bits: Column | str) -> Column:
-    """RFC 5952 text of 128 address bits: lower case, no leading zeros, longest zero run as '::'."""
+    """RFC 5952 text of 128 address bits: lower case, no leading zeros, the first longest
+    run of two or more zero groups as '::'."""
+
+    def body(groups: Column) -> Column:
+        flags = F.array_join(F.transform(groups, lambda g: F.when(g == "0", "1").otherwise("0")), "")
+        runs = F.regexp_extract_all(flags, F.lit("(1+)"), 1)
+        longest = F.coalesce(F.array_max(F.transform(runs, lambda r: F.length(r))), F.lit(0))
+        start = F.instr(flags, F.repeat(F.lit("1"), longest))
+        compressed = F.concat(
+            F.array_join(F.slice(groups, 1, F.greatest(start - 1, F.lit(0))), ":"),
+            F.lit("::"),
+            F.array_join(F.slice(groups, start + longest, F.greatest(9 - start - longest, F.lit(0))), ":"),
+        )
+        return F.when(longest >= 2, compressed).otherwise(F.array_join(groups, ":"))
+
     b = _col(bits)
-    groups = F.array(
-        *[F.lower(F.conv(F.substring(b, 16 * i + 1, 16), 2, 16)) for i in range(8)]
-    )
-    flags = F.array_join(F.transform(groups, lambda g: F.when(g == "0", "1").otherwise("0")), "")
-    runs = F.regexp_extract_all(flags, F.lit("(1+)"), 1)
-    longest = F.coalesce(F.array_max(F.transform(runs, lambda r: F.length(r))), F.lit(0))
-    start = F.instr(flags, F.repeat(F.lit("1"), longest))
-    compressed = F.concat(
-        F.array_join(F.slice(groups, 1, F.greatest(start - 1, F.lit(0))), ":"),
-        F.lit("::"),
-        F.array_join(F.slice(groups, start + longest, F.greatest(9 - start - longest, F.lit(0))), ":"),
-    )
-    return F.when(longest >= 2, compressed).otherwise(F.array_join(groups, ":"))
+    return let(F.array(*[F.lower(F.conv(F.substring(b, 16 * i + 1, 16), 2, 16)) for i in range(8)]), body)
 
 
 def subnet_text(family: Column | str, bits: Column | str, v4_len: int = 24, v6_len: int = 48) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georoute.functions.addresses import parse_network
+from georoute.functions.addresses import with_network_key
 
 
 def locate_blocks(blocks: DataFrame, locations: DataFrame) -> DataFrame:
@@ -67,13 +67,8 @@ def continent_fallback(
 
 def normalize_network_blocks(blocks: DataFrame) -> DataFrame:
     """Every block row with its address key: family, prefix bits and length (null when invalid)."""
-    n = parse_network("network")
-    return blocks.select(
-        "network",
-        n.family.alias("family"),
-        n.prefix.alias("bits"),
-        n.plen.alias("plen"),
-    )
+    keyed = with_network_key(blocks.select("network"), "network")
+    return keyed.select("network", "family", F.col("prefix").alias("bits"), "plen")
 
 
 def validate_network_blocks(blocks: DataFrame, locations: DataFrame) -> DataFrame:
@@ -83,12 +78,12 @@ def validate_network_blocks(blocks: DataFrame, locations: DataFrame) -> DataFram
     malformed text, host bits set, missing or unknown location, a valid (network,
     location) repeated in its table, and one normalized network with two locations.
     """
-    n = parse_network("network")
     known = locations.select("geoname_id", F.lit(True).alias("known")).distinct()
-    keyed = (
-        blocks.select("source", "network", "geoname_id", n.alias("key"))
-        .join(known, "geoname_id", "left")
-    )
+    per_row = with_network_key(blocks.select("source", "network", "geoname_id"), "network")
+    keyed = per_row.select(
+        "source", "network", "geoname_id",
+        F.struct("family", "plen", "prefix", "host_bits").alias("key"),
+    ).join(known, "geoname_id", "left")
     per_text = keyed.groupBy("source", "network", "geoname_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.first("key").alias("key"),
@@ -127,15 +122,7 @@ def validate_network_blocks(blocks: DataFrame, locations: DataFrame) -> DataFram
 
 def keyed_networks(networks: DataFrame) -> DataFrame:
     """Valid networks with family, plen and prefix columns added."""
-    n = parse_network("network")
-    return (
-        networks.withColumn("_key", n)
-        .where(F.col("_key.family").isNotNull())
-        .withColumn("family", F.col("_key.family"))
-        .withColumn("plen", F.col("_key.plen"))
-        .withColumn("prefix", F.col("_key.prefix"))
-        .drop("_key")
-    )
+    return with_network_key(networks, "network").where(F.col("family").isNotNull()).drop("host_bits")
 
 
 def ancestor_probes(keyed: DataFrame, lengths: DataFrame, strict: bool) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from georoute.functions.addresses import parse_address
+from georoute.functions.addresses import with_address_key
 from georoute.operators.blocks import keyed_networks
 
 
@@ -30,18 +30,12 @@ def map_keys(prefix_rows: DataFrame) -> DataFrame:
 
 
 def address_matches(addresses: DataFrame, prefix_rows: DataFrame) -> DataFrame:
-    """(addr, network, backend) for each distinct address text in ``addresses.addr`` that a
-    map network contains. Addresses without a match are absent."""
+    """(addr, family, bits, network, backend) for each distinct valid address text in
+    ``addresses.addr``; network and backend are null when no map network contains it."""
     keys = map_keys(prefix_rows)
     lengths = F.broadcast(keys.select("family", F.col("plen").alias("probe_plen")).distinct())
-    parsed = (
-        addresses.select("addr")
-        .where(F.col("addr").isNotNull())
-        .distinct()
-        .select("addr", parse_address("addr").alias("a"))
-        .where(F.col("a.family").isNotNull())
-        .select("addr", F.col("a.family").alias("family"), F.col("a.bits").alias("bits"))
-    )
+    distinct = addresses.select("addr").where(F.col("addr").isNotNull()).distinct()
+    parsed = with_address_key(distinct, "addr").where(F.col("family").isNotNull())
     probes = parsed.join(lengths, "family").select(
         "addr", "family", "probe_plen", F.substring("bits", 1, F.col("probe_plen")).alias("probe_prefix")
     )
@@ -51,14 +45,16 @@ def address_matches(addresses: DataFrame, prefix_rows: DataFrame) -> DataFrame:
         & (probes.probe_plen == keys.plen)
         & (probes.probe_prefix == keys.prefix),
     )
-    return hits.groupBy("addr").agg(
+    best = hits.groupBy("addr").agg(
         F.max_by(F.struct("network", "backend"), F.col("plen")).alias("m")
     ).select("addr", F.col("m.network").alias("network"), F.col("m.backend").alias("backend"))
+    return parsed.join(best, "addr", "left")
 
 
 def longest_prefix_join(df: DataFrame, address: Column | str, prefix_rows: DataFrame) -> DataFrame:
     """``df`` with ``network`` and ``backend`` of the longest map network containing the
-    address; nulls on a miss or an invalid address. The row count is kept."""
+    address, and the address key ``family`` and ``bits``; nulls on a miss or an invalid
+    address. The row count is kept."""
     addr = F.col(address) if isinstance(address, str) else address
     with_addr = df.withColumn("_addr", addr)
     matches = address_matches(with_addr.select(F.col("_addr").alias("addr")), prefix_rows)
