@@ -118,3 +118,70 @@ def assignment_report(assignment: DataFrame) -> DataFrame:
     # window over all of it is the printed order, not a scaling concern.
     order = Window.orderBy("group_first", "iso3", "backend")
     return with_first.withColumn("position", F.row_number().over(order).cast("int"))
+
+
+def assignment_changes(base: DataFrame, alternative: DataFrame, networks: DataFrame) -> DataFrame:
+    """Origins whose set of backends differs between two assignments (or that only one
+    has), with the smallest backend of each and the number of distinct map networks that
+    reach the origin under the base assignment."""
+
+    def sets(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy("iso3").agg(
+            F.array_sort(F.collect_set("backend")).alias(prefix + "set"),
+            F.min("backend").alias(prefix + "backend"),
+        )
+
+    old, new = sets(base, "old_"), sets(alternative, "new_")
+    both = old.join(new, "iso3", "full_outer").where(
+        ~F.coalesce(F.col("old_set") == F.col("new_set"), F.lit(False))
+    )
+    counts = (
+        networks.join(base.select("iso3").distinct(), "iso3", "left_semi")
+        .groupBy("iso3")
+        .agg(F.count_distinct("network").alias("networks"))
+    )
+    return both.join(counts, "iso3", "left").select(
+        "iso3", "old_backend", "new_backend",
+        F.coalesce(F.col("networks"), F.lit(0)).cast("bigint").alias("networks"),
+    )
+
+
+def coverage_gaps(
+    blocks: DataFrame,
+    locations_raw: DataFrame,
+    countries_raw: DataFrame,
+    distances: DataFrame,
+    candidates: DataFrame,
+    assignment: DataFrame,
+    pool_names: DataFrame,
+) -> DataFrame:
+    """(stage, item) for what each inner join of the map job loses: blocks without a known
+    location, located blocks without a country row, origins without a candidate pair,
+    blocks with a country but no assignment, and backends without a pool."""
+    loc_ids = locations_raw.select("geoname_id").distinct()
+    no_location = blocks.join(loc_ids, "geoname_id", "left_anti").select(
+        F.lit("no_location").alias("stage"), F.col("network").alias("item")
+    )
+    located = blocks.join(locations_raw.select("geoname_id", "iso2"), "geoname_id")
+    pairs = countries_raw.where(F.col("iso2").isNotNull() & F.col("iso3").isNotNull()).select("iso2", "iso3").distinct()
+    no_country = located.join(pairs, "iso2", "left_anti").select(
+        F.lit("no_country").alias("stage"), F.col("network").alias("item")
+    )
+    origins = distances.where(F.col("iso_o").isNotNull()).select("iso_o").distinct()
+    no_candidate = origins.join(candidates.select("iso_o").distinct(), "iso_o", "left_anti").select(
+        F.lit("no_candidate").alias("stage"), F.col("iso_o").alias("item")
+    )
+    with_iso3 = located.join(pairs, "iso2")
+    no_assignment = with_iso3.join(assignment.select("iso3").distinct(), "iso3", "left_anti").select(
+        F.lit("no_assignment").alias("stage"), F.col("network").alias("item")
+    )
+    no_pool = assignment.select("backend").distinct().join(
+        pool_names.select(F.col("pool").alias("backend")), "backend", "left_anti"
+    ).select(F.lit("no_pool").alias("stage"), F.col("backend").alias("item"))
+    return (
+        no_location.unionByName(no_country)
+        .unionByName(no_candidate)
+        .unionByName(no_assignment)
+        .unionByName(no_pool)
+        .distinct()
+    )

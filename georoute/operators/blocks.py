@@ -210,3 +210,13 @@ def backend_address_space(prefix_rows: DataFrame) -> DataFrame:
         .where(F.col("addresses") > 0)
         .select(F.col("family").cast("int"), "backend", "addresses")
     )
+
+
+def map_changes(new_map: DataFrame, serving_map: DataFrame) -> DataFrame:
+    """(network, backend, change): rows only in the new map are 'added', rows only in the
+    serving map 'removed'."""
+    new = new_map.select("network", "backend").distinct()
+    old = serving_map.select("network", "backend").distinct()
+    added = new.join(old, ["network", "backend"], "left_anti").withColumn("change", F.lit("added"))
+    removed = old.join(new, ["network", "backend"], "left_anti").withColumn("change", F.lit("removed"))
+    return added.unionByName(removed)

@@ -47,18 +47,17 @@ def health_timeline(verdicts: DataFrame, healthy: Column | str = "healthy", fall
     """
     ok = F.col(healthy) if isinstance(healthy, str) else healthy
     series = _series()
-    base = verdicts.withColumn("_ok", ok)
-    fails = F.count_if(~F.col("_ok")).over(series.rowsBetween(-(fall - 1), 0))
-    passes = F.count_if(F.col("_ok")).over(series.rowsBetween(-(rise - 1), 0))
-    event = F.when(fails >= fall, F.lit(False)).when(passes >= rise, F.lit(True))
-    with_event = base.withColumn("_event", event)
+    base = verdicts.select("probe_id", "server", "checked_at", ok.alias("healthy"))
+    fails = F.count_if(~F.col("healthy")).over(series.rowsBetween(-(fall - 1), 0))
+    passes = F.count_if(F.col("healthy")).over(series.rowsBetween(-(rise - 1), 0))
+    events = base.select(
+        "*", F.when(fails >= fall, F.lit(False)).when(passes >= rise, F.lit(True)).alias("event")
+    )
     up = F.coalesce(
-        F.last("_event", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, 0)),
+        F.last("event", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, 0)),
         F.lit(True),
     )
-    return with_event.withColumn("up", up).drop("_event").withColumnRenamed("_ok", "_healthy").select(
-        "probe_id", "server", "checked_at", F.col("_healthy").alias("healthy"), "up"
-    )
+    return events.select("probe_id", "server", "checked_at", "healthy", up.alias("up"))
 
 
 def latest_health(timeline: DataFrame) -> DataFrame:

@@ -158,3 +158,45 @@ def backend_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backend_address_space(spark: SparkSession, data_dir: str) -> DataFrame:
     return blk.backend_address_space(inputs.prefix_map(spark, data_dir))
+
+
+WHAT_IF_SITES = DEFAULT_SITES + ("ca", "in")
+
+
+def assignment_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origins that would change backend with mirrors added in Canada and India, and how
+    many map networks move with them."""
+    base = inputs.assignment(spark, data_dir)
+    alternative = inputs.assignment(spark, data_dir, sites=WHAT_IF_SITES)
+    return asg.assignment_changes(base, alternative, inputs.networks(spark, data_dir))
+
+
+def prefix_map_changes(spark: SparkSession, data_dir: str, serving_path: str | None = None) -> DataFrame:
+    """Compare a newly built map with the map file in service before deploying it.
+
+    ``serving_path`` names the file in service. Without it, the serving map is built
+    from the same tables with the US site withdrawn, as a stand-in for an older
+    deployment, and written in its file form first.
+    """
+    if serving_path is None:
+        serving_path = f"{fresh_dir(spark, 'serving-map')}/map"
+        previous = inputs.prefix_map(spark, data_dir, sites=[s for s in DEFAULT_SITES if s != "us"])
+        files.write_prefix_map(previous, serving_path)
+    serving = files.read_prefix_map(spark, serving_path)
+    return blk.map_changes(inputs.prefix_map(spark, data_dir), serving)
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each inner join of the map job loses, and labels with no pool."""
+    from georoute.plans import discovery
+
+    pools = discovery.scan_endpoints(spark, data_dir).select(F.upper("code").alias("pool")).distinct()
+    return asg.coverage_gaps(
+        tables.scan_blocks(spark, data_dir),
+        inputs.raw_locations(spark, data_dir),
+        inputs.countries_raw(spark, data_dir),
+        tables.scan_country_distances(spark, data_dir),
+        candidate_pairs(spark, data_dir),
+        inputs.assignment(spark, data_dir),
+        pools,
+    )
