@@ -5,18 +5,43 @@ prefix lengths present in the map (at most 33 for IPv4 and 129 for IPv6, usually
 few dozen), cut to each length, and joined on (family, plen, prefix); the longest
 hit wins. Resolving distinct addresses first keeps a hot address (a NAT gateway
 sending a large share of requests) from multiplying the probe rows, and map-side
-partial aggregation collapses it before the shuffle. The result joins back to the
-rows by address text; the map is never forced into a broadcast, since it may hold
-millions of prefixes, and adaptive execution splits a skewed address partition.
+partial aggregation collapses it before the shuffle.
+
+The map keys are materialized once (a reliable checkpoint under the session's shared
+folder) and their exact payload bytes measured. When the measured size fits
+``broadcast_bytes``, the keys are broadcast: the probe rows are generated and matched
+inside the tasks that hold the distinct addresses, and since those are already
+hash-partitioned by address, picking the longest hit needs no further shuffle. A
+larger map takes the shuffled path, where probes and keys meet by (family, plen,
+prefix). Either way the result joins back to the rows by address text, and adaptive
+execution splits a partition skewed by one hot address.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from georoute.functions.addresses import with_address_key
 from georoute.operators.blocks import keyed_networks
+from georoute.session import ensure_checkpoint_dir
+
+# Largest measured key payload (prefix, network and backend text) that is broadcast.
+# A hashed relation costs a few times its payload, so this keeps it well inside an
+# executor; a million-prefix map with IPv6 keys is about this size.
+BROADCAST_BYTES = 96 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class MapIndex:
+    """Normalized map keys, materialized, with the strategy their size allows."""
+
+    keys: DataFrame
+    rows: int
+    payload_bytes: int
+    broadcast: bool
 
 
 def map_keys(prefix_rows: DataFrame) -> DataFrame:
@@ -29,32 +54,65 @@ def map_keys(prefix_rows: DataFrame) -> DataFrame:
     )
 
 
-def address_matches(addresses: DataFrame, prefix_rows: DataFrame) -> DataFrame:
+def map_index(prefix_rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> MapIndex:
+    """Materialize the map keys once and decide from their measured size whether they
+    are broadcast."""
+    spark = prefix_rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    keys = map_keys(prefix_rows).checkpoint(eager=True)
+    size = F.coalesce(F.length("prefix"), F.lit(0)) + F.coalesce(F.length("network"), F.lit(0)) + F.coalesce(
+        F.length("backend"), F.lit(0)
+    ) + F.lit(16)
+    stats = keys.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    rows, payload = int(stats["n"]), int(stats["b"] or 0)
+    return MapIndex(keys, rows, payload, payload <= broadcast_bytes)
+
+
+def _probes(parsed: DataFrame, lengths: DataFrame) -> DataFrame:
+    return parsed.join(F.broadcast(lengths), "family").withColumn(
+        "probe_prefix", F.substring("bits", 1, F.col("probe_plen"))
+    )
+
+
+def address_matches(addresses: DataFrame, prefix_rows: DataFrame | MapIndex) -> DataFrame:
     """(addr, family, bits, network, backend) for each distinct valid address text in
     ``addresses.addr``; network and backend are null when no map network contains it."""
-    keys = map_keys(prefix_rows)
-    lengths = F.broadcast(keys.select("family", F.col("plen").alias("probe_plen")).distinct())
+    index = prefix_rows if isinstance(prefix_rows, MapIndex) else map_index(prefix_rows)
+    keys = index.keys
+    lengths = keys.select("family", F.col("plen").alias("probe_plen")).distinct()
     distinct = addresses.select("addr").where(F.col("addr").isNotNull()).distinct()
     parsed = with_address_key(distinct, "addr").where(F.col("family").isNotNull())
-    probes = parsed.join(lengths, "family").select(
-        "addr", "family", "probe_plen", F.substring("bits", 1, F.col("probe_plen")).alias("probe_prefix")
-    )
+    longest = F.max_by(F.struct("network", "backend"), F.when(F.col("network").isNotNull(), F.col("plen")))
+    if index.broadcast:
+        probes = _probes(parsed, lengths)
+        small = F.broadcast(keys.withColumnRenamed("family", "k_family"))
+        hits = probes.join(
+            small,
+            (probes.family == small.k_family)
+            & (probes.probe_plen == small.plen)
+            & (probes.probe_prefix == small.prefix),
+            "left",
+        )
+        best = hits.groupBy("addr", "family", "bits").agg(longest.alias("m"))
+        return best.select("addr", "family", "bits", F.col("m.network").alias("network"), F.col("m.backend").alias("backend"))
+    probes = _probes(parsed, lengths).select("addr", "family", "probe_plen", "probe_prefix")
     hits = probes.join(
         keys,
         (probes.family == keys.family)
         & (probes.probe_plen == keys.plen)
         & (probes.probe_prefix == keys.prefix),
     )
-    best = hits.groupBy("addr").agg(
-        F.max_by(F.struct("network", "backend"), F.col("plen")).alias("m")
-    ).select("addr", F.col("m.network").alias("network"), F.col("m.backend").alias("backend"))
+    best = hits.groupBy("addr").agg(longest.alias("m")).select(
+        "addr", F.col("m.network").alias("network"), F.col("m.backend").alias("backend")
+    )
     return parsed.join(best, "addr", "left")
 
 
-def longest_prefix_join(df: DataFrame, address: Column | str, prefix_rows: DataFrame) -> DataFrame:
+def longest_prefix_join(df: DataFrame, address: Column | str, prefix_rows: DataFrame | MapIndex) -> DataFrame:
     """``df`` with ``network`` and ``backend`` of the longest map network containing the
     address, and the address key ``family`` and ``bits``; nulls on a miss or an invalid
-    address. The row count is kept."""
+    address. The row count is kept. ``prefix_rows`` is a (network, backend) table or a
+    :class:`MapIndex` built from one, to reuse across calls."""
     addr = F.col(address) if isinstance(address, str) else address
     with_addr = df.withColumn("_addr", addr)
     matches = address_matches(with_addr.select(F.col("_addr").alias("addr")), prefix_rows)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from georoute.plans import discovery, inputs
 from georoute.plans.routing import pool_names, route
-from georoute.operators.lookup import longest_prefix_join
+from georoute.operators.lookup import longest_prefix_join, map_index
 from georoute.session import fresh_dir
 from georoute.sources import tables
 from georoute.streaming import fetch_log as fl
@@ -50,12 +50,12 @@ def stream_router(spark: SparkSession, data_dir: str):
     inputs.prefix_map(spark, data_dir).write.parquet(f"{base}/map")
     discovery.members(spark, data_dir).write.parquet(f"{base}/members")
     pool_names(spark, data_dir).write.parquet(f"{base}/pools")
-    prefix_rows = spark.read.parquet(f"{base}/map")
+    index = map_index(spark.read.parquet(f"{base}/map"))
     members = spark.read.parquet(f"{base}/members")
     pools = spark.read.parquet(f"{base}/pools")
 
     def route_batch(batch: DataFrame) -> DataFrame:
-        matched = longest_prefix_join(batch, "src", prefix_rows)
+        matched = longest_prefix_join(batch, "src", index)
         return route(matched, members, pools).select(
             "request_id", "ts", F.col("src").alias("client"), "backend", "pool", "server", "location"
         )

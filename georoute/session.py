@@ -28,6 +28,14 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder unless it already has one."""
+    base = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
+    return base
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared folder for one run's outputs; the writer that
     uses it creates it."""
