@@ -9,12 +9,19 @@ never an error. No Python runs per row.
 Each parsing step is bound once with :func:`let`, so the expression grows linearly
 with the steps. (Column-by-column staging would not survive the optimizer: pushing a
 filter on the result through the projections inlines every stage at each use.)
+
+Building one of these expressions takes thousands of calls into the JVM, about a
+second of driver time, so the public builders keep what they built for the same
+column names while the SparkContext lives; a Column is immutable and may appear in any
+number of plans.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +30,26 @@ _TAIL = rf"^(.*:)({_QUAD})\z"
 _MAPPED_PREFIX = "0" * 80 + "1" * 16
 
 
+def _reused(builder: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse ``builder``'s Column for the same column-name arguments within one
+    SparkContext; Column arguments always build afresh."""
+    built: dict[tuple, tuple[object, Column]] = {}
+
+    @functools.wraps(builder)
+    def wrapper(*args):
+        if not all(isinstance(a, (str, int)) for a in args):
+            return builder(*args)
+        context = SparkContext._active_spark_context
+        hit = built.get(args)
+        if hit is not None and hit[0] is context:
+            return hit[1]
+        col = builder(*args)
+        built[args] = (context, col)
+        return col
+
+    return wrapper
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -32,6 +59,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+@_reused
 def ipv4_bits(text: Column | str) -> Column:
     """32 bits of a dotted quad (four decimal parts 0-255, one to three digits), else null."""
 
@@ -76,6 +104,7 @@ def _expand(h: Column) -> Column:
     return let(parts, body)
 
 
+@_reused
 def ipv6_bits(text: Column | str) -> Column:
     """128 bits of RFC 4291 IPv6 text (any case, one '::' at most, optional dotted-quad
     tail), else null."""
@@ -98,6 +127,7 @@ def ipv6_bits(text: Column | str) -> Column:
     return _groups_to_bits(_expand(hexed))
 
 
+@_reused
 def parse_address(text: Column | str) -> Column:
     """struct(family, bits) of client address text; '::ffff:a.b.c.d' is the IPv4 a.b.c.d.
     Spellings of one address (case, zero compression, mapped form) give equal keys."""
@@ -114,6 +144,7 @@ def parse_address(text: Column | str) -> Column:
     ))
 
 
+@_reused
 def parse_network(text: Column | str) -> Column:
     """struct(family, plen, prefix, host_bits) of CIDR text, all null when invalid. The
     family follows the text (an IPv4-mapped tail is IPv6); ``prefix`` is the first
@@ -149,8 +180,8 @@ def parse_network(text: Column | str) -> Column:
 def with_address_key(df: DataFrame, text: Column | str, family: str = "family", bits: str = "bits") -> DataFrame:
     """Add ``family`` and ``bits`` of client address text (see :func:`parse_address`)."""
     keyed = df.withColumn("_addr_key", parse_address(text))
-    return keyed.withColumn(family, F.col("_addr_key.family")).withColumn(
-        bits, F.col("_addr_key.bits")
+    return keyed.withColumns(
+        {family: F.col("_addr_key.family"), bits: F.col("_addr_key.bits")}
     ).drop("_addr_key")
 
 
@@ -158,17 +189,18 @@ def with_network_key(df: DataFrame, text: Column | str, prefix: str = "") -> Dat
     """Add ``family``, ``plen``, ``prefix`` and ``host_bits`` of CIDR text (see
     :func:`parse_network`)."""
     keyed = df.withColumn("_net_key", parse_network(text))
-    for field in ("family", "plen", "prefix", "host_bits"):
-        keyed = keyed.withColumn(prefix + field, F.col(f"_net_key.{field}"))
-    return keyed.drop("_net_key")
+    fields = ("family", "plen", "prefix", "host_bits")
+    return keyed.withColumns({prefix + f: F.col(f"_net_key.{f}") for f in fields}).drop("_net_key")
 
 
+@_reused
 def ipv4_text(bits: Column | str) -> Column:
     """Dotted-quad text of 32 address bits."""
     b = _col(bits)
     return F.concat_ws(".", *[F.conv(F.substring(b, 8 * i + 1, 8), 2, 10) for i in range(4)])
 
 
+@_reused
 def ipv6_text(bits: Column | str) -> Column:
     """RFC 5952 text of 128 address bits: lower case, no leading zeros, the first longest
     run of two or more zero groups as '::'."""
@@ -189,6 +221,7 @@ def ipv6_text(bits: Column | str) -> Column:
     return let(F.array(*[F.lower(F.conv(F.substring(b, 16 * i + 1, 16), 2, 16)) for i in range(8)]), body)
 
 
+@_reused
 def subnet_text(family: Column | str, bits: Column | str, v4_len: int = 24, v6_len: int = 48) -> Column:
     """Canonical text of the subnet holding an address: its /24 (IPv4) or /48 (IPv6)."""
     fam, b = _col(family), _col(bits)
@@ -197,9 +230,11 @@ def subnet_text(family: Column | str, bits: Column | str, v4_len: int = 24, v6_l
     return F.when(fam == 4, v4).when(fam == 6, v6)
 
 
+@_reused
 def valid_ipv4(text: Column | str) -> Column:
     return ipv4_bits(text).isNotNull()
 
 
+@_reused
 def valid_ipv6(text: Column | str) -> Column:
     return ipv6_bits(text).isNotNull()
