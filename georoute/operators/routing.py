@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 from georoute.config import CHALLENGE_POOL, CHALLENGE_PREFIX, DEFAULT_POOL
 from georoute.functions.addresses import with_address_key
 from georoute.functions.text import hash_slot
+from georoute.operators.sizing import measured_broadcast
+
+# Bounds for broadcasting the failover lookup sides: time pieces (hours plus outage
+# edges) and member range entries (pieces x pools x members).
+MAX_PIECES = 4_000_000
+MAX_RANGE_ENTRIES = 8_000_000
 
 
 def client_address(requests: DataFrame, use_forwarded: bool) -> DataFrame:
@@ -120,6 +126,10 @@ def failover_assignment(
     Time is cut into hourly buckets, further split at every outage edge, so each piece
     has one fixed set of down servers. Requests find their piece by an equi-join on the
     hour, and live member ranges are built once per (piece, pool) rather than per request.
+    Pieces grow with hours and outages, not with requests, and ranges with pieces, pools
+    and members; each is measured and broadcast within its bound, so the requests are
+    never shuffled by hour (one task per hour would not survive a busy log). Beyond a
+    bound the join shuffles and adaptive execution splits hot hours.
     """
     t = (F.unix_micros("ts") / F.lit(1_000_000.0))
     reqs = routed.withColumn("_t", t).withColumn("_key", key).withColumn(
@@ -133,11 +143,11 @@ def failover_assignment(
         edges.join(hours, "_hour", "left_semi")
     ).distinct()
     w = Window.partitionBy("_hour").orderBy("edge")
-    pieces = points.select(
+    pieces = measured_broadcast(points.select(
         "_hour",
         F.col("edge").alias("p_start"),
         F.coalesce(F.lead("edge").over(w), ((F.col("_hour") + 1) * bucket_s).cast("double")).alias("p_end"),
-    )
+    ), F.lit(1), MAX_PIECES)
     max_t = reqs.agg(F.max("_t").alias("m"))
     span_end = F.coalesce(F.col("up_at").cast("double"), F.col("m") + 1)
     outage_hours = outages.crossJoin(F.broadcast(max_t)).select(
@@ -155,6 +165,6 @@ def failover_assignment(
     dropped = candidates.where(F.col("checked")).join(down, ["_hour", "p_start", "server"], "left_semi")
     live = candidates.join(dropped.select("_hour", "p_start", "pool", "server"),
                            ["_hour", "p_start", "pool", "server"], "left_anti")
-    ranges = _ranges(live, ["_hour", "p_start", "pool"])
+    ranges = measured_broadcast(_ranges(live, ["_hour", "p_start", "pool"]), F.size("ranges"), MAX_RANGE_ENTRIES)
     chosen = placed.join(ranges, ["_hour", "p_start", "pool"], "left").withColumn("_m", _pick(F.col("_key")))
     return chosen.select(*routed.columns, F.col("_m.server").alias("server"))
