@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from georoute.config import HealthConfig
 from georoute.functions.text import stamp_value
+from georoute.session import ensure_checkpoint_dir
 
 
 def freshness_verdicts(probes: DataFrame, cfg: HealthConfig = HealthConfig()) -> DataFrame:
@@ -38,26 +39,101 @@ def _series(partition: str = "server") -> Window:
     return Window.partitionBy(partition).orderBy("checked_at", "probe_id")
 
 
-def health_timeline(verdicts: DataFrame, healthy: Column | str = "healthy", fall: int = 3, rise: int = 2) -> DataFrame:
+# A server series up to this many rows is ordered and scanned in one task. A longer
+# one (a server holding a large share of all checks) is split into time buckets of
+# SERIES_BUCKET_S seconds, scanned in parallel, with state carried across buckets.
+MAX_SERIES_ROWS = 4_000_000
+SERIES_BUCKET_S = 86_400
+
+
+def _split_series(rows: DataFrame, max_series_rows: int) -> bool:
+    """Whether the longest server series exceeds ``max_series_rows``, measured with one
+    partially aggregated count per server."""
+    longest = rows.groupBy("server").count().agg(F.max("count")).first()[0] or 0
+    return longest > max_series_rows
+
+_ORDER = ("checked_at", "probe_id")
+
+
+def _bucketed(rows: DataFrame, bucket_s: int) -> DataFrame:
+    """``rows`` with their time bucket ``_b``, stored once: the series operators read
+    their input several times (rows, bucket tails, bucket table), and reading stored
+    rows keeps each read from recomputing the verdicts and their dedupe shuffle."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.withColumn("_b", F.floor(F.col("checked_at") / bucket_s)).checkpoint(eager=True)
+
+
+def _in_bucket() -> Window:
+    return Window.partitionBy("server", "_b").orderBy(*_ORDER)
+
+
+def _buckets() -> Window:
+    return Window.partitionBy("server").orderBy("_b")
+
+
+def _with_context(rows: DataFrame, k: int) -> DataFrame:
+    """Bucketed rows plus, in each bucket, copies of the server's ``k`` rows before it
+    (flagged ``_ctx``), taken from the last ``k`` rows of the previous ``k`` non-empty
+    buckets. A window that looks back at most ``k`` rows then sees what it would see
+    over the whole series. The bucket table has one row per server and bucket."""
+    tails = rows.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("server", "_b").orderBy(*[F.col(c).desc() for c in _ORDER]))
+    ).where(F.col("_rn") <= k).drop("_rn")
+    nexts = rows.select("server", "_b").distinct().withColumn(
+        "_to", F.array(*[F.lead("_b", i).over(_buckets()) for i in range(1, k + 1)])
+    ).select("server", "_b", F.explode(F.array_compact("_to")).alias("_to"))
+    copies = tails.join(nexts, ["server", "_b"]).withColumn("_b", F.col("_to")).drop("_to")
+    return rows.withColumn("_ctx", F.lit(False)).unionByName(copies.withColumn("_ctx", F.lit(True)))
+
+
+def _carried(rows: DataFrame, value: str, out: str) -> DataFrame:
+    """``rows`` (bucketed, one row each) with ``out``: the last non-null ``value`` in
+    series order up to and including the row, over the whole server series."""
+    last_by = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*_ORDER)))
+    per_bucket = rows.groupBy("server", "_b").agg(last_by.alias("_last"))
+    carry = per_bucket.withColumn(
+        "_carry", F.last("_last", ignorenulls=True).over(_buckets().rowsBetween(Window.unboundedPreceding, -1))
+    ).select("server", "_b", "_carry")
+    running = F.last(value, ignorenulls=True).over(_in_bucket().rowsBetween(Window.unboundedPreceding, 0))
+    joined = rows.withColumn("_run", running).join(carry, ["server", "_b"], "left")
+    return joined.withColumn(out, F.coalesce(F.col("_run"), F.col("_carry"))).drop("_run", "_carry")
+
+
+def health_timeline(
+    verdicts: DataFrame,
+    healthy: Column | str = "healthy",
+    fall: int = 3,
+    rise: int = 2,
+    bucket_s: int = SERIES_BUCKET_S,
+    max_series_rows: int = MAX_SERIES_ROWS,
+) -> DataFrame:
     """Debounced state after each verdict: down once ``fall`` failures come in a row,
     up again once ``rise`` passes come in a row; every server starts up.
 
     The state after a row is set by the latest row ending such a run, so it is the last
-    non-null event over the ordered series. ``healthy`` may be any boolean column.
+    non-null event over the ordered series. Events need only the previous
+    ``max(fall, rise) - 1`` rows, copied into each bucket; the last event is carried
+    across buckets through the per-bucket table. ``healthy`` may be any boolean column.
     """
     ok = F.col(healthy) if isinstance(healthy, str) else healthy
-    series = _series()
-    base = verdicts.select("probe_id", "server", "checked_at", ok.alias("healthy"))
+    plain = verdicts.select("probe_id", "server", "checked_at", ok.alias("healthy"))
+    if not _split_series(plain, max_series_rows):
+        whole = _series()
+        w_fails = F.count_if(~F.col("healthy")).over(whole.rowsBetween(-(fall - 1), 0))
+        w_passes = F.count_if(F.col("healthy")).over(whole.rowsBetween(-(rise - 1), 0))
+        w_events = plain.withColumn("event", F.when(w_fails >= fall, F.lit(False)).when(w_passes >= rise, F.lit(True)))
+        w_up = F.last("event", ignorenulls=True).over(whole.rowsBetween(Window.unboundedPreceding, 0))
+        return w_events.select("probe_id", "server", "checked_at", "healthy", F.coalesce(w_up, F.lit(True)).alias("up"))
+    base = _bucketed(plain, bucket_s)
+    with_ctx = _with_context(base, max(fall, rise) - 1)
+    series = _in_bucket()
     fails = F.count_if(~F.col("healthy")).over(series.rowsBetween(-(fall - 1), 0))
     passes = F.count_if(F.col("healthy")).over(series.rowsBetween(-(rise - 1), 0))
-    events = base.select(
-        "*", F.when(fails >= fall, F.lit(False)).when(passes >= rise, F.lit(True)).alias("event")
-    )
-    up = F.coalesce(
-        F.last("event", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, 0)),
-        F.lit(True),
-    )
-    return events.select("probe_id", "server", "checked_at", "healthy", up.alias("up"))
+    events = with_ctx.withColumn(
+        "event", F.when(fails >= fall, F.lit(False)).when(passes >= rise, F.lit(True))
+    ).where(~F.col("_ctx")).drop("_ctx").checkpoint(eager=True)
+    states = _carried(events, "event", "_state")
+    return states.select("probe_id", "server", "checked_at", "healthy", F.coalesce("_state", F.lit(True)).alias("up"))
 
 
 def latest_health(timeline: DataFrame) -> DataFrame:
@@ -169,31 +245,68 @@ def origin_lag(verdicts: DataFrame, probes: DataFrame, cfg: HealthConfig = Healt
     )
 
 
-def outage_intervals(timeline: DataFrame) -> DataFrame:
+def outage_intervals(
+    timeline: DataFrame, bucket_s: int = SERIES_BUCKET_S, max_series_rows: int = MAX_SERIES_ROWS
+) -> DataFrame:
     """Outages per server: from the check that turned it down to the next check that
-    found it up; open outages have null end and duration."""
-    series = _series()
-    starts = timeline.withColumn(
-        "_start", (~F.col("up")) & F.coalesce(F.lag("up").over(series), F.lit(True))
-    ).withColumn(
-        "_outage", F.sum(F.col("_start").cast("int")).over(series.rowsBetween(Window.unboundedPreceding, 0))
+    found it up; open outages have null end and duration.
+
+    A start is a down row after an up row (or first); every row is tagged with the
+    latest start at or before it (carried across time buckets for a long series) and
+    grouped by it."""
+    plain = timeline.select("probe_id", "server", "checked_at", "up")
+    if not _split_series(plain, max_series_rows):
+        whole = _series()
+        starts = plain.withColumn("_start", (~F.col("up")) & F.coalesce(F.lag("up").over(whole), F.lit(True)))
+        tagged = starts.withColumn(
+            "_outage",
+            F.last(F.when(F.col("_start"), F.struct(*_ORDER)), ignorenulls=True).over(
+                whole.rowsBetween(Window.unboundedPreceding, 0)
+            ),
+        )
+        return _outage_rows(tagged)
+    rows = _bucketed(plain, bucket_s)
+    prev_up = F.lag("up").over(_in_bucket())
+    flagged = _with_context(rows, 1).withColumn(
+        "_start", (~F.col("up")) & F.coalesce(prev_up, F.lit(True))
+    ).where(~F.col("_ctx")).drop("_ctx").checkpoint(eager=True)
+    tagged = _carried(
+        flagged.withColumn("_start_at", F.when(F.col("_start"), F.struct(*_ORDER))), "_start_at", "_outage"
     )
-    grouped = starts.where(F.col("_outage") > 0).groupBy("server", "_outage").agg(
-        F.min(F.when(F.col("_start"), F.col("checked_at"))).alias("down_at"),
+    return _outage_rows(tagged)
+
+
+def _outage_rows(tagged: DataFrame) -> DataFrame:
+    grouped = tagged.where(F.col("_outage").isNotNull()).groupBy("server", "_outage").agg(
         F.min(F.when(F.col("up"), F.col("checked_at"))).alias("up_at"),
         F.count_if(~F.col("up")).alias("checks"),
     )
     return grouped.select(
-        "server", "down_at", "up_at", (F.col("up_at") - F.col("down_at")).alias("duration_s"), "checks"
+        "server", F.col("_outage.checked_at").alias("down_at"), "up_at",
+        (F.col("up_at") - F.col("_outage.checked_at")).alias("duration_s"), "checks",
     )
 
 
-def availability(timeline: DataFrame) -> DataFrame:
+def availability(
+    timeline: DataFrame, bucket_s: int = SERIES_BUCKET_S, max_series_rows: int = MAX_SERIES_ROWS
+) -> DataFrame:
     """Each server's share of time up between its first and last check; a state holds
-    until the next check."""
-    series = _series()
-    span = F.lead("checked_at").over(series) - F.col("checked_at")
-    spans = timeline.withColumn("_span", span)
+    until the next check. In a long series split into time buckets, the last check of a
+    bucket holds until the first check of the server's next non-empty bucket."""
+    plain = timeline.select("probe_id", "server", "checked_at", "up")
+    if not _split_series(plain, max_series_rows):
+        spans = plain.withColumn("_span", F.lead("checked_at").over(_series()) - F.col("checked_at"))
+        return _availability_rows(spans)
+    rows = _bucketed(plain, bucket_s)
+    firsts = rows.groupBy("server", "_b").agg(F.min("checked_at").alias("_first")).withColumn(
+        "_next_first", F.lead("_first").over(_buckets())
+    ).select("server", "_b", "_next_first")
+    nxt = F.coalesce(F.lead("checked_at").over(_in_bucket()), F.col("_next_first"))
+    spans = rows.join(firsts, ["server", "_b"], "left").withColumn("_span", nxt - F.col("checked_at"))
+    return _availability_rows(spans)
+
+
+def _availability_rows(spans: DataFrame) -> DataFrame:
     agg = spans.groupBy("server").agg(
         F.count(F.lit(1)).alias("checks"),
         F.coalesce(F.sum(F.when(F.col("up"), F.col("_span"))), F.lit(0)).cast("bigint").alias("up_s"),

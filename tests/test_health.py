@@ -45,17 +45,34 @@ def replay(verdicts, fall=3, rise=2):
     return out, series
 
 
-def test_debounce_example(spark):
+@pytest.mark.parametrize("bucket_s", [86_400, 1, 250])
+def test_debounce_example(spark, bucket_s):
     # Made-up checks of one server, in the documented example order.
     pattern = [False, False, True, False, False, False, True, True]
     df = spark.createDataFrame(
         [(i, "m1", 100 * i, h) for i, h in enumerate(pattern)],
         "probe_id long, server string, checked_at long, healthy boolean",
     )
-    got = [r.up for r in hl.health_timeline(df).orderBy("checked_at").collect()]
+    got = [r.up for r in hl.health_timeline(df, bucket_s=bucket_s, max_series_rows=0).orderBy("checked_at").collect()]
     assert got == [True, True, True, True, True, False, False, True]
 
 
+@pytest.mark.parametrize("bucket_s", [3_600, 60])
+def test_small_buckets_agree(spark, sf_mid, odd_dir, bucket_s):
+    """Splitting each series into many small buckets (forced by a zero row bound)
+    changes nothing."""
+    for d in (sf_mid, odd_dir):
+        verdicts = health.probe_freshness_verdicts(spark, d)
+        want, _ = replay(verdicts.collect())
+        timeline = hl.health_timeline(verdicts, bucket_s=bucket_s, max_series_rows=0)
+        assert {r.probe_id: r.up for r in timeline.collect()} == want
+        whole = hl.health_timeline(verdicts)
+        for op in (hl.outage_intervals, hl.availability):
+            assert sorted(map(tuple, op(timeline, bucket_s=bucket_s, max_series_rows=0).collect()), key=str) == sorted(
+                map(tuple, op(whole).collect()), key=str
+            )
+
+
 def test_timeline_replay(spark, sf_mid, odd_dir):
     for d in (sf_mid, odd_dir):
         verdicts = health.probe_freshness_verdicts(spark, d).collect()
