@@ -321,11 +321,25 @@ def daily_verdict_counts(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy(day.alias("day"), "server", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
-def probe_gaps(probes: DataFrame, gap_s: int) -> DataFrame:
-    """Stretches longer than ``gap_s`` between consecutive distinct check times of a server."""
+def probe_gaps(
+    probes: DataFrame, gap_s: int, bucket_s: int = SERIES_BUCKET_S, max_series_rows: int = MAX_SERIES_ROWS
+) -> DataFrame:
+    """Stretches longer than ``gap_s`` between consecutive distinct check times of a server.
+
+    A series longer than ``max_series_rows`` is split into time buckets: the next time of
+    a bucket's last check is the first check of the server's next non-empty bucket."""
     times = probes.select("server", "checked_at").distinct()
-    w = Window.partitionBy("server").orderBy("checked_at")
-    nxt = times.withColumn("gap_end", F.lead("checked_at").over(w))
+    if not _split_series(times, max_series_rows):
+        nxt = times.withColumn("gap_end", F.lead("checked_at").over(Window.partitionBy("server").orderBy("checked_at")))
+    else:
+        rows = _bucketed(times, bucket_s)
+        firsts = rows.groupBy("server", "_b").agg(F.min("checked_at").alias("_first")).withColumn(
+            "_next_first", F.lead("_first").over(_buckets())
+        ).select("server", "_b", "_next_first")
+        in_bucket = F.lead("checked_at").over(Window.partitionBy("server", "_b").orderBy("checked_at"))
+        nxt = rows.join(firsts, ["server", "_b"], "left").withColumn(
+            "gap_end", F.coalesce(in_bucket, F.col("_next_first"))
+        )
     return nxt.where(F.col("gap_end") - F.col("checked_at") > gap_s).select(
         "server", F.col("checked_at").alias("gap_start"), "gap_end",
         (F.col("gap_end") - F.col("checked_at")).alias("seconds"),

@@ -17,7 +17,7 @@ def sql(name: str) -> str:
     return resources.files("georoute.plans.sql").joinpath(f"{name}.sql").read_text()
 
 
-@pytest.mark.parametrize("name", ["probe_freshness_verdicts", "daily_verdict_counts"])
+@pytest.mark.parametrize("name", ["probe_freshness_verdicts", "daily_verdict_counts", "probe_gaps"])
 def test_against_sql(spark, sf_mid, odd_dir, name):
     for d in (sf_mid, odd_dir):
         assert_same_rows(getattr(health, name)(spark, d), d, sql(name))
@@ -112,3 +112,13 @@ def test_outages_and_availability(spark, sf_mid, odd_dir):
             g = got_avail[s]
             assert g[:3] == (n, u, dn)
             assert (g[3] is None and a is None) or abs(g[3] - a) < 1e-9
+
+
+@pytest.mark.parametrize("bucket_s", [3_600, 600])
+def test_gaps_split_series(spark, sf_mid, odd_dir, bucket_s):
+    """Forcing the bucketed plan for check gaps gives the same rows as SQL."""
+    from georoute.plans import inputs
+
+    for d in (sf_mid, odd_dir):
+        gaps = hl.probe_gaps(inputs.distinct_probes(spark, d), 1_800, bucket_s=bucket_s, max_series_rows=0)
+        assert_same_rows(gaps, d, sql("probe_gaps"))
