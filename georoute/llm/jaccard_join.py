@@ -2,13 +2,15 @@
 
 The n-grams have one global order: those that repeat within a part of the corpus last, by
 count, all others first. Two similar sets share an n-gram among their first few, so only
-those meet in a shuffle. For sets that met, the global order is cut into fragments; the
-overlap of a pair is counted separately in every fragment and summed.
-
-Pairs of a large group of near copies are not all compared. The sets under a shared n-gram
-are numbered; each round compares the next few of them, twice as many as before, with all
-later ones, and then drops what the links found so far have united. Every pair that could
-link two components is compared in some round, so no link between components is lost.
+those meet in a shuffle. For sets that met, the n-grams are cut into fragments; the overlap
+of a pair is counted separately in every fragment and summed.
+
+The first n-gram that two similar sets share stands so early in the smaller one that enough
+n-grams follow in both. Sets under an n-gram where this can hold lead there. Pairs of a
+large group of near copies are not all compared: each round compares the next few leaders,
+four times as many as before, with all later sets, and then drops what the links found so
+far have united. Every pair that could link two components is compared in some round, so no
+link between components is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from georoute.llm.components import connected_components
-from georoute.llm.words import NON_SPACE, hash_words, row_slices, shingles
+from georoute.llm.words import NON_SPACE, hash_words, mix, row_slices, shingles
 from georoute.session import ensure_checkpoint_dir
 
 #: Words in an n-gram and the percentage of similarity for near duplicates.
@@ -45,8 +47,7 @@ def _sets(batches: Iterator[pa.RecordBatch], ngram: int):
 
 def _identity(grams: np.ndarray) -> int:
     """A 64-bit name for a whole set."""
-    folded = grams * np.uint64(0x9E3779B97F4A7C15)
-    return int((np.bitwise_xor.reduce(folded ^ (folded >> np.uint64(32))) + grams.sum()).view(np.int64))
+    return int(np.bitwise_xor.reduce(mix(grams)).view(np.int64))
 
 
 def repeated_ngrams(docs: DataFrame, ngram: int) -> DataFrame:
@@ -76,8 +77,8 @@ def _set_table(docs: DataFrame, ngram: int) -> DataFrame:
 
 
 def _leading_ngrams(docs: DataFrame, ngram: int, percent: int, order) -> DataFrame:
-    """``gram, set_id, n``: the first n-grams of each distinct set in the global order, as
-    many as two similar sets cannot avoid sharing."""
+    """``gram, set_id, n, rest``: the first n-grams of each distinct set in the global order, as
+    many as two similar sets cannot avoid sharing, and how many of the n are left there."""
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = order.value
         seen: set[int] = set()
@@ -96,11 +97,12 @@ def _leading_ngrams(docs: DataFrame, ngram: int, percent: int, order) -> DataFra
                 ids.append(own)
                 sizes.append((len(s), take))
             n, take = np.array(sizes, np.int64).reshape(-1, 2).T
+            place = np.arange(take.sum()) - np.repeat(np.cumsum(take) - take, take)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), take)),
-                 pa.array(np.repeat(n, take).astype(np.int32))], ["gram", "set_id", "n"])
+                 pa.array(np.repeat(n, take)), pa.array(np.repeat(n, take) - place)], ["gram", "set_id", "n", "rest"])
 
-    return docs.select("text").mapInArrow(lead, "gram bigint, set_id bigint, n int")
+    return docs.select("text").mapInArrow(lead, "gram bigint, set_id bigint, n bigint, rest bigint")
 
 
 def _fragments(docs: DataFrame, ngram: int) -> DataFrame:
@@ -152,13 +154,14 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT)
     by_gram = np.argsort(known)
     order = spark.sparkContext.broadcast((known[by_gram], frequent["n"].to_numpy()[by_gram]))
 
-    same = Window.partitionBy("gram").orderBy("set_id")
+    leads = F.col("rest") * (100 + percent) >= F.col("n") * 2 * percent
+    same = Window.partitionBy("gram").orderBy(F.desc("leads"), "set_id")
     differs = lambda other: F.coalesce(other != F.col("set_id"), F.lit(False))
-    meeting = (_leading_ngrams(docs, ngram, percent, order)
-               .select("*", F.dense_rank().over(same).alias("place"), F.lag("set_id").over(same).alias("previous"),
-                       F.lead("set_id").over(same).alias("next"))
-               .filter(differs(F.col("previous")) | differs(F.col("next")))
-               .select("gram", "set_id", "n", "place").checkpoint())
+    meeting = (_leading_ngrams(docs, ngram, percent, order).withColumn("leads", leads)
+               .select("*", F.dense_rank().over(same).alias("place"), F.first("leads").over(same).alias("led"),
+                       F.lag("set_id").over(same).alias("previous"), F.lead("set_id").over(same).alias("next"))
+               .filter(F.col("led") & (differs(F.col("previous")) | differs(F.col("next"))))
+               .drop("led", "previous", "next").checkpoint())
     met = meeting.select("set_id").distinct()
     fragments = (_fragments(docs.join(rows.join(met, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
                                       .select("doc_id"), "doc_id", "left_semi"), ngram)
@@ -166,25 +169,26 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT)
 
     links = spark.createDataFrame([], "a bigint, b bigint")
     parts = spark.createDataFrame([], "node bigint, component bigint")
-    compared = 0
-    open_ = meeting.withColumn("component", F.col("set_id"))
-    while True:
-        until = 2 * compared + 1
-        leaders = open_.filter(F.col("place").between(compared + 1, until)).select(
-            "gram", F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("place").alias("pa"), F.col("component").alias("ca"))
+    open_, compared = meeting.withColumn("component", F.col("set_id")), 0
+    while not open_.isEmpty():
+        until = 4 * compared + 1
+        leaders = open_.filter(F.col("leads") & (F.col("place") <= until)).select(
+            "gram", F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("rest").alias("ra"),
+            F.col("place").alias("pa"), F.col("component").alias("ca"))
         pairs = (leaders.join(open_.withColumnsRenamed({"set_id": "b", "n": "nb"}), "gram")
                  .filter((F.col("place") > F.col("pa")) & (F.col("ca") != F.col("component"))
-                         & (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent))
+                         & (F.least("na", "nb", "ra", "rest") * (100 + percent) >= (F.col("na") + F.col("nb")) * percent))
                  .select("a", "b", "na", "nb").distinct())
-        links = links.union(_links(pairs, fragments, percent)).checkpoint()
-        parts = connected_components(links)
+        found = _links(pairs, fragments, percent).checkpoint()
+        if not found.isEmpty():
+            links = links.union(found)
+            parts = connected_components(links)
         compared = until
         later = (meeting.filter(F.col("place") > compared).join(parts, meeting["set_id"] == parts["node"], "left")
-                 .select("gram", "set_id", "n", "place", F.coalesce("component", "set_id").alias("component")))
-        split = later.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+                 .select(*meeting.columns, F.coalesce("component", "set_id").alias("component")))
+        split = (later.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("leads").alias("led"))
+                 .filter("led and low < high"))
         open_ = later.join(split.select("gram"), "gram", "left_semi").checkpoint()
-        if open_.isEmpty():
-            break
 
     least = (classes.join(parts, classes["set_id"] == parts["node"], "left")
              .select("set_id", "least", F.coalesce("component", "set_id").alias("component")))
