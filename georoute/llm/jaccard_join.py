@@ -34,6 +34,9 @@ FRAGMENTS = 8
 #: N-grams whose repetition is known to the order. Others count as rare, which costs time
 #: but changes no result.
 ORDERED = 1 << 18
+#: Bits that mark the sets to be compared; a multiple of 32,768.
+MARKS = 1 << 23
+_FRAGMENT = "set_id bigint, fragment int, grams array<bigint>"
 SLICE_BYTES = 8 << 20
 
 
@@ -105,29 +108,63 @@ def _leading_ngrams(docs: DataFrame, ngram: int, percent: int, order) -> DataFra
     return docs.select("text").mapInArrow(lead, "gram bigint, set_id bigint, n bigint, rest bigint")
 
 
-def _fragments(docs: DataFrame, ngram: int) -> DataFrame:
-    """``set_id, fragment, grams``: every distinct set, cut where the global order is."""
+def _marks(sets: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for every ``set_id``; other ids may share it."""
+    slot = F.pmod("set_id", F.lit(MARKS)) + 1
+    rows = (sets.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    marks = np.zeros((MARKS // (8 * 4096), 4096), np.uint8)
+    for r in rows:
+        marks[r["bucket"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return marks.reshape(-1)
+
+
+def _fragments(docs: DataFrame, ngram: int, sets: DataFrame) -> DataFrame:
+    """``set_id, fragment, grams``: the given sets, and a few more, each cut at the same
+    n-grams. A set may stand here several times."""
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(sets))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in _sets(batches, ngram):
-            own = [s for s in sets if len(s)]
-            bounds = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
-            ends = np.array([np.r_[np.searchsorted(s, bounds), len(s)] for s in own], np.int64).reshape(-1, FRAGMENTS)
-            before = np.cumsum([0, *map(len, own)])[:-1].reshape(-1, 1)
-            grams = pa.array(np.concatenate([np.empty(0, np.uint64), *own]).view(np.int64))
+        bounds = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
+        done: set[int] = set()
+        for _, found in _sets(batches, ngram):
+            own = {}
+            for s in found:
+                if len(s) and (i := _identity(s)) not in done and marks.value[i % MARKS >> 3] >> (i % MARKS & 7) & 1:
+                    own[i] = s
+                    done.add(i)
+            ends = np.array([np.r_[np.searchsorted(s, bounds), len(s)] for s in own.values()], np.int64).reshape(-1, FRAGMENTS)
+            before = np.cumsum([0, *map(len, own.values())])[:-1].reshape(-1, 1)
+            grams = pa.array(np.concatenate([np.empty(0, np.uint64), *own.values()]).view(np.int64))
             offsets = pa.array(np.r_[0, (ends + before).reshape(-1)].astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(np.array([_identity(s) for s in own], np.int64), FRAGMENTS)),
+                [pa.array(np.repeat(np.array([*own], np.int64), FRAGMENTS)),
                  pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(own))),
                  pa.ListArray.from_arrays(offsets, grams)], ["set_id", "fragment", "grams"])
 
-    return docs.select("text").mapInArrow(cut, "set_id bigint, fragment int, grams array<bigint>")
+    return (docs.select("text").mapInArrow(cut, _FRAGMENT).checkpoint())
+
+
+def _only(fragments: DataFrame, sets: DataFrame) -> DataFrame:
+    """The fragments of the given sets, and a few more, once each. The rest is left out before
+    anything is shuffled."""
+    marks = fragments.sparkSession.sparkContext.broadcast(_marks(sets))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            slot = rows.column("set_id").to_numpy() % MARKS
+            yield rows.filter(pa.array((marks.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
+
+    return fragments.mapInArrow(choose, _FRAGMENT).dropDuplicates(["set_id", "fragment"])
 
 
 def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` (of ``na, nb`` n-grams) that are similar enough."""
+    fragments = _only(fragments, pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
     left = fragments.select(F.col("set_id").alias("a"), "fragment", F.col("grams").alias("ga"))
     right = fragments.select(F.col("set_id").alias("b"), "fragment", F.col("grams").alias("gb"))
-    shared = (pairs.join(left, "a").join(right, ["b", "fragment"])
+    parts = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
+    shared = (parts.join(left, ["a", "fragment"]).join(right, ["b", "fragment"])
               .groupBy("a", "b", "na", "nb").agg(F.sum(F.size(F.array_intersect("ga", "gb"))).alias("both")))
     return shared.filter(F.col("both") * 100 >= (F.col("na") + F.col("nb") - F.col("both")) * percent).select("a", "b")
 
@@ -162,10 +199,7 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT)
                        F.lag("set_id").over(same).alias("previous"), F.lead("set_id").over(same).alias("next"))
                .filter(F.col("led") & (differs(F.col("previous")) | differs(F.col("next"))))
                .drop("led", "previous", "next").checkpoint())
-    met = meeting.select("set_id").distinct()
-    fragments = (_fragments(docs.join(rows.join(met, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-                                      .select("doc_id"), "doc_id", "left_semi"), ngram)
-                 .dropDuplicates(["set_id", "fragment"]).checkpoint())
+    fragments = _fragments(docs, ngram, meeting)
 
     links = spark.createDataFrame([], "a bigint, b bigint")
     parts = spark.createDataFrame([], "node bigint, component bigint")
@@ -178,7 +212,7 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT)
         pairs = (leaders.join(open_.withColumnsRenamed({"set_id": "b", "n": "nb"}), "gram")
                  .filter((F.col("place") > F.col("pa")) & (F.col("ca") != F.col("component"))
                          & (F.least("na", "nb", "ra", "rest") * (100 + percent) >= (F.col("na") + F.col("nb")) * percent))
-                 .select("a", "b", "na", "nb").distinct())
+                 .select("a", "b", "na", "nb").distinct().checkpoint())
         found = _links(pairs, fragments, percent).checkpoint()
         if not found.isEmpty():
             links = links.union(found)
