@@ -96,8 +96,8 @@ def _expand(h: Column) -> Column:
         )
 
     parts = F.struct(
-        split_side(F.substring_index(h, "::", 1)).alias("hg"),
-        split_side(F.substring_index(h, "::", -1)).alias("rg"),
+        split_side(F.get(F.split(h, "::"), 0)).alias("hg"),
+        split_side(F.get(F.split(h, "::"), 1)).alias("rg"),
         F.split(h, ":").alias("full"),
         (F.size(F.split(h, "::")) - 1).alias("nd"),
     )

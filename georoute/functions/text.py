@@ -6,6 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def strip(c: Column | str) -> Column:
+    """Text without white space of any kind at its ends."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(c, r"^\s+|\s+\z", "")
+
+
 def dns_name(c: Column | str) -> Column:
     """A DNS name as compared: lower case, trailing dot removed."""
     c = F.col(c) if isinstance(c, str) else c

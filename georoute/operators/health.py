@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from georoute.config import HealthConfig
 from georoute.functions.text import stamp_value
+from georoute.functions.time import day_of_epoch
 from georoute.session import ensure_checkpoint_dir
 
 
@@ -317,7 +318,7 @@ def _availability_rows(spans: DataFrame) -> DataFrame:
 
 
 def daily_verdict_counts(verdicts: DataFrame) -> DataFrame:
-    day = F.to_date(F.timestamp_seconds("checked_at"))
+    day = day_of_epoch("checked_at")
     return verdicts.groupBy(day.alias("day"), "server", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -377,7 +378,7 @@ def _command_parts(command: Column) -> dict[str, Column]:
     out_file = after("-o")
     header = after("-H")
     server = F.when(out_file.contains("timestamp-"), F.substring_index(out_file, "timestamp-", -1))
-    host = F.when(header.startswith("host:"), F.substring(header, 6, 1 << 20))
+    host = F.when(header.startswith("host:"), F.regexp_replace(header, "^host:", ""))
     family = F.when(F.array_contains(tokens, "-4"), 4).when(F.array_contains(tokens, "-6"), 6)
     url = F.get(F.filter(tokens, lambda t: t.startswith("http://")), 0)
     return {"server": server, "family": family, "host": host, "url": url}

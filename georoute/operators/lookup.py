@@ -112,9 +112,12 @@ def longest_prefix_join(df: DataFrame, address: Column | str, prefix_rows: DataF
     """``df`` with ``network`` and ``backend`` of the longest map network containing the
     address, and the address key ``family`` and ``bits``; nulls on a miss or an invalid
     address. The row count is kept. ``prefix_rows`` is a (network, backend) table or a
-    :class:`MapIndex` built from one, to reuse across calls."""
+    :class:`MapIndex` built from one, to reuse across calls. The matches, one row per distinct
+    address, are stored first: the last join is then a plain one, and adaptive execution can
+    split the rows of a hot address."""
+    ensure_checkpoint_dir(df.sparkSession)
     addr = F.col(address) if isinstance(address, str) else address
     with_addr = df.withColumn("_addr", addr)
-    matches = address_matches(with_addr.select(F.col("_addr").alias("addr")), prefix_rows)
+    matches = address_matches(with_addr.select(F.col("_addr").alias("addr")), prefix_rows).checkpoint()
     joined = with_addr.join(matches, with_addr["_addr"] == matches["addr"], "left")
     return joined.drop("_addr", "addr")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from georoute.config import CHALLENGE_POOL, CHALLENGE_PREFIX, DEFAULT_POOL
 from georoute.functions.addresses import with_address_key
-from georoute.functions.text import hash_slot
+from georoute.functions.text import hash_slot, strip
 from georoute.operators.sizing import measured_broadcast
 
 # Bounds for broadcasting the failover lookup sides: time pieces (hours plus outage
@@ -21,7 +21,7 @@ def client_address(requests: DataFrame, use_forwarded: bool) -> DataFrame:
     """``requests`` with ``client``: the last element of the forwarded-for list (trimmed)
     when forwarding is on, with no fallback; the socket address otherwise."""
     if use_forwarded:
-        last = F.trim(F.get(F.split(F.col("xff"), ","), F.size(F.split(F.col("xff"), ",")) - 1))
+        last = strip(F.element_at(F.split("xff", ","), -1))
         return requests.withColumn("client", F.when(F.col("xff").isNotNull(), last))
     return requests.withColumn("client", F.col("src"))
 
@@ -100,7 +100,7 @@ def request_problems(requests: DataFrame) -> DataFrame:
         requests.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows"), F.first("src").alias("src")),
         "src",
     )
-    blank = F.col("src").isNull() | (F.trim(F.col("src")) == "")
+    blank = F.col("src").isNull() | (strip("src") == "")
     bad = ~blank & F.col("family").isNull()
     problems = F.array_compact(
         F.array(

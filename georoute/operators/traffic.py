@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from georoute.functions.addresses import subnet_text
+from georoute.functions.time import utc_day, utc_hour
 
 
 def traffic_stats(routed: DataFrame, health: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def traffic_stats(routed: DataFrame, health: DataFrame) -> DataFrame:
 def hourly_backend_traffic(matched: DataFrame) -> DataFrame:
     """Requests and distinct client addresses per UTC hour and backend label."""
     key = F.when(F.col("family").isNotNull(), F.concat(F.col("family").cast("string"), F.lit("/"), F.col("bits")))
-    return matched.groupBy(F.date_trunc("hour", "ts").alias("hour"), "backend").agg(
+    return matched.groupBy(utc_hour("ts").alias("hour"), "backend").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct(key).alias("clients")
     )
 
@@ -102,7 +103,7 @@ def approx_distinct_clients(matched: DataFrame, lg_k: int = 14) -> DataFrame:
     sketches (exact for small counts, about 1% error at lg_k 14); exact request counts."""
     key = F.concat(F.col("family").cast("string"), F.lit("/"), F.col("bits"))
     valid = matched.where(F.col("family").isNotNull()).withColumn("_client", key)
-    return valid.groupBy(F.to_date("ts").alias("day"), "backend").agg(
+    return valid.groupBy(utc_day("ts").alias("day"), "backend").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("_client", lg_k)).alias("clients"),
         F.count(F.lit(1)).alias("requests"),
     )

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georoute.config import HealthConfig
+from georoute.functions.addresses import parse_address
+from georoute.functions.time import utc_day
 from georoute.operators import health as hl
 from georoute.operators import routing as rt
 from georoute.operators import traffic as tr
@@ -16,13 +18,18 @@ from georoute.session import fresh_dir
 from georoute.sources import tables
 
 HOT_CLIENTS = 20
+#: Tasks that share the rows of one date.
+DATE_FILES = 8
 TOP_NETWORKS = 10
 
 
-def matched_requests(spark: SparkSession, data_dir: str, prefix_rows: DataFrame | None = None) -> DataFrame:
-    """Distinct requests with the longest map network containing their socket address."""
+def matched_requests(
+    spark: SparkSession, data_dir: str, prefix_rows: DataFrame | None = None, use_forwarded: bool = False
+) -> DataFrame:
+    """Distinct requests with their ``client`` (the socket address, or with ``use_forwarded``
+    the forwarded one) and the longest map network containing it."""
     rows = prefix_rows if prefix_rows is not None else inputs.prefix_map(spark, data_dir)
-    return lpm(inputs.distinct_requests(spark, data_dir), "src", rows)
+    return lpm(rt.client_address(inputs.distinct_requests(spark, data_dir), use_forwarded), "client", rows)
 
 
 def route(requests_matched: DataFrame, members: DataFrame, pool_names: DataFrame) -> DataFrame:
@@ -36,19 +43,25 @@ def pool_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.scan_endpoints(spark, data_dir).select(F.upper("code").alias("pool")).distinct()
 
 
-def routed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def routed_log(spark: SparkSession, data_dir: str, use_forwarded: bool = False) -> DataFrame:
     members = discovery.members(spark, data_dir)
-    out = route(matched_requests(spark, data_dir), members, pool_names(spark, data_dir))
+    out = route(matched_requests(spark, data_dir, use_forwarded=use_forwarded), members, pool_names(spark, data_dir))
     return out.select(
-        "request_id", "ts", F.col("src").alias("client"), "backend", "pool", "server", "location"
+        "request_id", "ts", "client", "backend", "pool", "server", "location"
     )
 
 
-def route_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_forwarded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole routing job behind a load balancer, by forwarded client address."""
+    return route_request_log(spark, data_dir, use_forwarded=True)
+
+
+def route_request_log(spark: SparkSession, data_dir: str, use_forwarded: bool = False) -> DataFrame:
     """Whole routing job: every distinct request routed and written as a table partitioned
-    by UTC date."""
+    by UTC date. Each date is written by several tasks that hold no other."""
     out = fresh_dir(spark, "routed-requests")
-    routed_log(spark, data_dir).withColumn("date", F.to_date("ts")).write.partitionBy("date").parquet(out)
+    dated = routed_log(spark, data_dir, use_forwarded).withColumn("date", utc_day("ts"))
+    dated.repartition("date", F.pmod("request_id", F.lit(DATE_FILES))).write.partitionBy("date").parquet(out)
     return spark.read.parquet(out).drop("date")
 
 
@@ -82,12 +95,13 @@ def redirect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine delivery copies and requests without a usable client address; writes the
-    clean requests (one per id) and the quarantine rows as tables."""
+    clean requests (one per id, with a usable address) and the quarantine rows as tables."""
     raw = tables.scan_requests(spark, data_dir)
     problems = rt.request_problems(raw)
     out = fresh_dir(spark, "validated-requests")
     problems.write.parquet(f"{out}/quarantine")
-    inputs.distinct_requests(spark, data_dir).write.parquet(f"{out}/clean")
+    usable = parse_address("src").family.isNotNull()
+    inputs.distinct_requests(spark, data_dir).where(usable).write.parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/quarantine")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from georoute.plans import discovery, inputs
 from georoute.plans.routing import pool_names, route
 from georoute.operators.lookup import longest_prefix_join, map_index
+from georoute.operators.routing import client_address
 from georoute.session import fresh_dir
 from georoute.sources import tables
 from georoute.streaming import fetch_log as fl
@@ -44,8 +45,9 @@ def ingest_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/requests").drop("date")
 
 
-def stream_router(spark: SparkSession, data_dir: str):
-    """The routing plan of one micro-batch, against a map and member table built once."""
+def stream_router(spark: SparkSession, data_dir: str, use_forwarded: bool = False):
+    """The routing plan of one micro-batch, against a map and member table built once. With
+    ``use_forwarded`` the forwarded address decides, as behind a load balancer."""
     base = fresh_dir(spark, "routing-tables")
     inputs.prefix_map(spark, data_dir).write.parquet(f"{base}/map")
     discovery.members(spark, data_dir).write.parquet(f"{base}/members")
@@ -55,18 +57,18 @@ def stream_router(spark: SparkSession, data_dir: str):
     pools = spark.read.parquet(f"{base}/pools")
 
     def route_batch(batch: DataFrame) -> DataFrame:
-        matched = longest_prefix_join(batch, "src", index)
+        matched = longest_prefix_join(client_address(batch, use_forwarded), "client", index)
         return route(matched, members, pools).select(
-            "request_id", "ts", F.col("src").alias("client"), "backend", "pool", "server", "location"
+            "request_id", "ts", "client", "backend", "pool", "server", "location"
         )
 
     return route_batch
 
 
-def stream_route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_requests(spark: SparkSession, data_dir: str, use_forwarded: bool = False) -> DataFrame:
     """Route requests as they arrive, appending routed rows to an output table."""
     base = fresh_dir(spark, "stream-routing")
-    rq.route_stream(request_stream(spark, data_dir), stream_router(spark, data_dir), f"{base}/routed", f"{base}/checkpoint")
+    rq.route_stream(request_stream(spark, data_dir), stream_router(spark, data_dir, use_forwarded), f"{base}/routed", f"{base}/checkpoint")
     return read_batches(spark, f"{base}/routed", ROUTED_SCHEMA)
 
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from georoute.functions.text import strip
+
 
 def prefix_map_lines(prefix_rows: DataFrame) -> DataFrame:
     """The map as the proxy reads it: network, one space, backend."""
@@ -55,7 +57,7 @@ def parse_endpoint_lines(lines: DataFrame) -> DataFrame:
         return F.nullif(F.get(fields, i), F.lit(""))
 
     return (
-        lines.where(F.trim(F.col("line")) != "")
+        lines.where(strip("line") != "")
         .select(
             F.lower(field(0)).alias("code"),
             field(1).alias("ipv4"),

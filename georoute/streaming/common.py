@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,5 +55,7 @@ def read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """All rows written by :func:`idempotent_batches`, without the batch column."""
     try:
         return spark.read.parquet(output).drop("batch_id")
-    except Exception:  # no batch has produced output yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # no batch has produced output yet
+            raise
         return spark.createDataFrame([], schema)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georoute.functions.addresses import parse_address
+from georoute.functions.time import utc_day, utc_hour
 from georoute.streaming.common import idempotent_batches, run_available
 
 
@@ -22,7 +23,7 @@ def ingest(stream: DataFrame, table: str, quarantine: str, checkpoint: str) -> N
     """Append distinct requests to a table partitioned by UTC date of ts, and requests
     with a null, blank or unparseable client address also to a quarantine table. Both
     sinks are exactly-once across restarts."""
-    clean = dedupe_requests(stream).withColumn("date", F.to_date("ts"))
+    clean = dedupe_requests(stream).withColumn("date", utc_day("ts"))
     run_available(
         clean.writeStream.format("parquet").option("path", table).partitionBy("date").outputMode("append"),
         f"{checkpoint}/table",
@@ -50,7 +51,7 @@ def route_stream(
 
 def hourly_counts(routed: DataFrame) -> DataFrame:
     """Requests per UTC hour window, pool and member of one micro-batch."""
-    start = F.date_trunc("hour", "ts")
+    start = utc_hour("ts")
     return routed.groupBy(start.alias("window_start"), "pool", "server").agg(
         F.count(F.lit(1)).alias("requests")
     ).withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))

@@ -5,6 +5,7 @@ the broadcast and the shuffled strategy, and address parsing against Python's
 from __future__ import annotations
 
 import ipaddress
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,16 @@ def test_parse_spellings(spark):
     assert got["2001:db8::1.2.3.4"] == _bits(ipaddress.ip_address("2001:db8::102:304"))
     for bad in ("256.1.1.1", "1.2.3", "2001:db8::1::2", "", "gg::1", " 1.2.3.4"):
         assert got[bad] == (None, None), bad
+
+
+def test_acceptance_agrees_with_ipaddress(spark):
+    parts = ["", ":", "::", ":::", "1", "ab", "0", "12345", "1.2.3.4"]
+    texts = {a + b + c + d for a in parts for b in parts for c in parts for d in (":1:::2", "", ":5:6:7:8", "::")} | {"1:::2", "2400:1b:::"}
+    texts = {t for t in texts if not re.search(r"(^|[:.])0[0-9]+[.]", t)}  # numbers may have leading zeros here
+    df = spark.createDataFrame([(t,) for t in sorted(texts)], "addr string")
+    for r in with_address_key(df, "addr").collect():
+        try:
+            want = _bits(ipaddress.ip_address(r.addr))
+        except ValueError:
+            want = (None, None)
+        assert (r.family, r.bits) == want, r.addr
