@@ -65,7 +65,7 @@ def notice_matches(files: DataFrame, notices: dict[str, str] = NOTICES, least: f
     """``file, license, score``: the best notice of every file (by the hash column ``file``)
     that has a line with a cosine of at least ``least`` to one."""
     words = vocabulary(notices)
-    seen = F.explode(F.array_intersect(F.array(*map(F.lit, words)), terms(F.col("text")))).alias("term")
+    seen = F.explode(F.array_intersect(F.array(*map(F.lit, words)), F.split(F.lower("text"), "[^a-z0-9]+"))).alias("term")
     frequency = {r["term"]: r["count"] for r in files.select(seen).groupBy("term").count().collect()}
     idf, rare = _weights(notices, frequency, files.count())
     vectors = {name: {t: notice_terms(text).count(t) * idf[t] for t in notice_terms(text)} for name, text in notices.items()}
