@@ -3,7 +3,10 @@
 The n-grams have one global order: those that repeat within a part of the corpus last, by
 count, all others first. Two similar sets share an n-gram among their first few, so only
 those meet in a shuffle. For sets that met, the n-grams are cut into fragments; the overlap
-of a pair is counted separately in every fragment and summed.
+of a pair is counted separately in every fragment and summed. Before any n-gram is moved for
+that, each pair is held against a bound: the n-grams are also dealt to about as many cells as
+the set has members, and every cell whose count is odd in one set and even in the other
+holds an n-gram that the sets do not share.
 
 The first n-gram that two similar sets share stands so early in the smaller one that enough
 n-grams follow in both. Sets under an n-gram where this can hold lead there. Pairs of a
@@ -36,7 +39,7 @@ FRAGMENTS = 8
 ORDERED = 1 << 18
 #: Bits that mark the sets to be compared; a multiple of 32,768.
 MARKS = 1 << 23
-_FRAGMENT = "set_id bigint, fragment int, grams array<bigint>"
+_FRAGMENT = "set_id bigint, fragment int, grams array<bigint>, odd array<bigint>"
 SLICE_BYTES = 8 << 20
 
 
@@ -53,6 +56,14 @@ def _identity(grams: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mix(grams)).view(np.int64))
 
 
+def _odd_cells(grams: np.ndarray) -> np.ndarray:
+    """A bit for each cell that holds an odd number of the n-grams, 64 to a word. The number of
+    words is a power of two, so that a longer row of cells can be folded onto a shorter one."""
+    cells = 64 << max(0, (len(grams) - 1) // 64).bit_length()
+    odd = np.bincount((grams % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def repeated_ngrams(docs: DataFrame, ngram: int) -> DataFrame:
     """``gram, n``: n-grams found in several texts of one slice of the corpus, with the number
     of texts over all slices."""
@@ -120,8 +131,9 @@ def _marks(sets: DataFrame) -> np.ndarray:
 
 
 def _fragments(docs: DataFrame, ngram: int, sets: DataFrame) -> DataFrame:
-    """``set_id, fragment, grams``: the given sets, and a few more, each cut at the same
-    n-grams. A set may stand here several times."""
+    """``set_id, fragment, grams, odd``: the given sets, and a few more, each cut at the same
+    n-grams. The first fragment carries the odd cells of the whole set. A set may stand here
+    several times."""
     marks = docs.sparkSession.sparkContext.broadcast(_marks(sets))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,17 +149,20 @@ def _fragments(docs: DataFrame, ngram: int, sets: DataFrame) -> DataFrame:
             before = np.cumsum([0, *map(len, own.values())])[:-1].reshape(-1, 1)
             grams = pa.array(np.concatenate([np.empty(0, np.uint64), *own.values()]).view(np.int64))
             offsets = pa.array(np.r_[0, (ends + before).reshape(-1)].astype(np.int32))
+            odd = [cells for s in own.values() for cells in (_odd_cells(s), *[None] * (FRAGMENTS - 1))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(np.array([*own], np.int64), FRAGMENTS)),
                  pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(own))),
-                 pa.ListArray.from_arrays(offsets, grams)], ["set_id", "fragment", "grams"])
+                 pa.ListArray.from_arrays(offsets, grams), pa.array(odd, pa.list_(pa.int64()))],
+                ["set_id", "fragment", "grams", "odd"])
 
     return (docs.select("text").mapInArrow(cut, _FRAGMENT).checkpoint())
 
 
-def _only(fragments: DataFrame, sets: DataFrame) -> DataFrame:
-    """The fragments of the given sets, and a few more, once each. The rest is left out before
+def _only(fragments: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The fragments of the sets in the pairs, and a few more. The rest is left out before
     anything is shuffled."""
+    sets = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
     marks = fragments.sparkSession.sparkContext.broadcast(_marks(sets))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,12 +170,30 @@ def _only(fragments: DataFrame, sets: DataFrame) -> DataFrame:
             slot = rows.column("set_id").to_numpy() % MARKS
             yield rows.filter(pa.array((marks.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
 
-    return fragments.mapInArrow(choose, _FRAGMENT).dropDuplicates(["set_id", "fragment"])
+    return fragments.mapInArrow(choose, _FRAGMENT)
+
+
+def _within_bound(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose odd cells do not rule out that they are similar enough."""
+    cells = (_only(fragments.filter("fragment = 0"), pairs).select("set_id", "odd").dropDuplicates(["set_id"]))
+    words = F.least(F.size("oa"), F.size("ob"))
+
+    def fold(odd: str):
+        return F.transform(F.sequence(F.lit(0), words - 1), lambda i: F.aggregate(
+            F.sequence(i, F.size(odd) - 1, words), F.lit(0).cast("bigint"), lambda x, k: x.bitwiseXOR(F.get(odd, k))))
+
+    differing = F.aggregate(F.zip_with(fold("oa"), fold("ob"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda n, k: n + k)
+    return (pairs.join(cells.select(F.col("set_id").alias("a"), F.col("odd").alias("oa")), "a")
+            .join(cells.select(F.col("set_id").alias("b"), F.col("odd").alias("ob")), "b")
+            .filter(differing * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent))
+            .select("a", "b", "na", "nb"))
 
 
 def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` (of ``na, nb`` n-grams) that are similar enough."""
-    fragments = _only(fragments, pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
+    pairs = _within_bound(pairs, fragments, percent).checkpoint()
+    fragments = _only(fragments, pairs).dropDuplicates(["set_id", "fragment"])
     left = fragments.select(F.col("set_id").alias("a"), "fragment", F.col("grams").alias("ga"))
     right = fragments.select(F.col("set_id").alias("b"), "fragment", F.col("grams").alias("gb"))
     parts = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
