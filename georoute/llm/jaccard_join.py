@@ -11,7 +11,7 @@ holds an n-gram that the sets do not share.
 The first n-gram that two similar sets share stands so early in the smaller one that enough
 n-grams follow in both. Sets under an n-gram where this can hold lead there. Pairs of a
 large group of near copies are not all compared: each round compares the next few leaders,
-four times as many as before, with all later sets, and then drops what the links found so
+16 times as many as before, with all later sets, and then drops what the links found so
 far have united. Every pair that could link two components is compared in some round, so no
 link between components is lost.
 """
@@ -37,6 +37,8 @@ FRAGMENTS = 8
 #: N-grams whose repetition is known to the order. Others count as rare, which costs time
 #: but changes no result.
 ORDERED = 1 << 18
+#: How many times more leaders each round compares than the one before.
+GROWTH = 16
 #: Bits that mark the sets to be compared; a multiple of 32,768.
 MARKS = 1 << 23
 _FRAGMENT = "set_id bigint, fragment int, grams array<bigint>, odd array<bigint>"
@@ -234,11 +236,10 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT)
                .drop("led", "previous", "next").checkpoint())
     fragments = _fragments(docs, ngram, meeting)
 
-    links = spark.createDataFrame([], "a bigint, b bigint")
     parts = spark.createDataFrame([], "node bigint, component bigint")
     open_, compared = meeting.withColumn("component", F.col("set_id")), 0
     while not open_.isEmpty():
-        until = 4 * compared + 1
+        until = GROWTH * compared + 1
         leaders = open_.filter(F.col("leads") & (F.col("place") <= until)).select(
             "gram", F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("rest").alias("ra"),
             F.col("place").alias("pa"), F.col("component").alias("ca"))
@@ -248,8 +249,7 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT)
                  .select("a", "b", "na", "nb").distinct().checkpoint())
         found = _links(pairs, fragments, percent).checkpoint()
         if not found.isEmpty():
-            links = links.union(found)
-            parts = connected_components(links)
+            parts = connected_components(found.union(parts))
         compared = until
         later = (meeting.filter(F.col("place") > compared).join(parts, meeting["set_id"] == parts["node"], "left")
                  .select(*meeting.columns, F.coalesce("component", "set_id").alias("component")))
