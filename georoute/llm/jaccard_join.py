@@ -11,7 +11,7 @@ holds an n-gram that the sets do not share.
 The first n-gram that two similar sets share stands so early in the smaller one that enough
 n-grams follow in both. Sets under an n-gram where this can hold lead there. Pairs of a
 large group of near copies are not all compared: each round compares the next few leaders,
-16 times as many as before, with all later sets, and then drops what the links found so
+four times as many as before, with all later sets, and then drops what the links found so
 far have united. Every pair that could link two components is compared in some round, so no
 link between components is lost.
 """
@@ -38,7 +38,7 @@ FRAGMENTS = 8
 #: but changes no result.
 ORDERED = 1 << 18
 #: How many times more leaders each round compares than the one before.
-GROWTH = 16
+GROWTH = 4
 #: Bits that mark the sets to be compared; a multiple of 32,768.
 MARKS = 1 << 23
 _FRAGMENT = "set_id bigint, fragment int, grams array<bigint>, odd array<bigint>"
