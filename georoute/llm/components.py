@@ -21,22 +21,24 @@ def _contract(edges: DataFrame, large: bool) -> DataFrame:
         joined = edges.join(least, "a").filter("b > m").select(
             F.col("b").alias("a"), F.col("m").alias("b")).union(
             least.select("a", F.col("m").alias("b")))
-    return joined.filter("a > b").distinct()
+    return joined.filter("a > b")
+
+
+def shorten(edges: DataFrame, times: int) -> DataFrame:
+    """Edges ``a > b`` that join the same nodes by shorter paths."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    for _ in range(times):
+        edges = _contract(_contract(edges, large=True), large=False).distinct().checkpoint()
+    return edges
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of the edges ``a, b``; the component is its
     smallest node. Nulls and self-links are ignored. The number of rounds grows with the
     logarithm of the longest path; each is written to the checkpoint folder."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = (edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().checkpoint())
-    state = None
-    while True:
-        edges = _contract(_contract(edges, large=True), large=False).checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+    edges, state = shorten(edges, 1), None
+    while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != state:
+        edges, state = _contract(_contract(edges, large=True), large=False).distinct().checkpoint(), now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

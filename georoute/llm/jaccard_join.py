@@ -11,8 +11,9 @@ holds an n-gram that the sets do not share.
 The first n-gram that two similar sets share stands so early in the smaller one that enough
 n-grams follow in both. Sets under an n-gram where this can hold lead there. Pairs of a
 large group of near copies are not all compared: each round compares the next few leaders,
-four times as many as before, with all later sets, and then drops what the links found so
-far have united. Every pair that could link two components is compared in some round, so no
+four times as many as before, with all later sets, and then drops most of what the links found
+so far have united. Once the pairs left are no more than the rows they come from, the next round
+compares them all. Every pair that could link two components is compared in some round, so no
 link between components is lost.
 """
 
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from georoute.llm.components import connected_components
+from georoute.llm.components import connected_components, shorten
 from georoute.llm.words import NON_SPACE, hash_words, mix, row_slices, shingles
 from georoute.session import ensure_checkpoint_dir
 
@@ -204,6 +205,18 @@ def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     return shared.filter(F.col("both") * 100 >= (F.col("na") + F.col("nb") - F.col("both")) * percent).select("a", "b")
 
 
+def _split_ngrams(sets: DataFrame) -> DataFrame:
+    """``gram, pairs``: the n-grams under which a leader can still link two components, with the
+    number of pairs of a leader and another set in different components."""
+    n, others = F.col("n").cast("double"), F.col("others").cast("double")
+    return (sets.groupBy("gram", "component").agg(F.count("*").alias("n"), F.count_if(~F.col("leads")).alias("others"))
+            .groupBy("gram").agg(F.count("*").alias("components"), F.max(F.col("n") > F.col("others")).alias("led"),
+                                 F.sum(n).alias("n"), F.sum(n * n).alias("nn"),
+                                 F.sum(others).alias("others"), F.sum(others * others).alias("oo"))
+            .filter("led and components > 1")
+            .select("gram", F.greatest(F.lit(1.0), (n * n - F.col("nn") - others * others + F.col("oo")) / 2).alias("pairs")))
+
+
 def near_duplicates(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, set_id``.
 
@@ -236,27 +249,27 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT)
                .drop("led", "previous", "next").checkpoint())
     fragments = _fragments(docs, ngram, meeting)
 
-    parts = spark.createDataFrame([], "node bigint, component bigint")
-    open_, compared = meeting.withColumn("component", F.col("set_id")), 0
-    while not open_.isEmpty():
-        until = GROWTH * compared + 1
-        leaders = open_.filter(F.col("leads") & (F.col("place") <= until)).select(
+    links = spark.createDataFrame([], "a bigint, b bigint")
+    later, compared, bound = meeting.withColumn("component", F.col("set_id")), 0, meeting.count()
+    while left := (split := _split_ngrams(later).checkpoint()).agg(F.sum("pairs")).first()[0]:
+        until = GROWTH * compared + 1 if left > bound else None
+        chosen = F.col("leads") if until is None else F.col("leads") & (F.col("place") <= until)
+        leaders = later.filter(chosen).join(split.select("gram"), "gram").select(
             "gram", F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("rest").alias("ra"),
             F.col("place").alias("pa"), F.col("component").alias("ca"))
-        pairs = (leaders.join(open_.withColumnsRenamed({"set_id": "b", "n": "nb"}), "gram")
+        pairs = (leaders.join(later.withColumnsRenamed({"set_id": "b", "n": "nb"}), "gram")
                  .filter((F.col("place") > F.col("pa")) & (F.col("ca") != F.col("component"))
                          & (F.least("na", "nb", "ra", "rest") * (100 + percent) >= (F.col("na") + F.col("nb")) * percent))
                  .select("a", "b", "na", "nb").distinct().checkpoint())
-        found = _links(pairs, fragments, percent).checkpoint()
-        if not found.isEmpty():
-            parts = connected_components(found.union(parts))
-        compared = until
-        later = (meeting.filter(F.col("place") > compared).join(parts, meeting["set_id"] == parts["node"], "left")
-                 .select(*meeting.columns, F.coalesce("component", "set_id").alias("component")))
-        split = (later.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("leads").alias("led"))
-                 .filter("led and low < high"))
-        open_ = later.join(split.select("gram"), "gram", "left_semi").checkpoint()
-
+        links = links.union(_links(pairs, fragments, percent))
+        if until is None:
+            break
+        links, compared = shorten(links, 2), until
+        near = links.groupBy(F.col("a").alias("set_id")).agg(F.min("b").alias("near"))
+        later = (meeting.filter(F.col("place") > compared).join(near, "set_id", "left")
+                 .select(*meeting.columns, F.coalesce("near", "set_id").alias("component")).checkpoint())
+
+    parts = connected_components(links)
     least = (classes.join(parts, classes["set_id"] == parts["node"], "left")
              .select("set_id", "least", F.coalesce("component", "set_id").alias("component")))
     smallest = least.groupBy("component").agg(F.min("least").alias("component_id"))
