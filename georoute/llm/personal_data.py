@@ -33,7 +33,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_SECRET = re.compile(r"(?i)\b(password|passwd|pwd|passphrase|secret|token|api[_-]?key|access[_-]?key)[ \t]{0,3}[=:][ \t]{0,3}[\"']?([^\s\"']{6,200})")
+_SECRET = re.compile(r"(?i)\b(password|passwd|pwd|passphrase|secret|token|api[_-]?key|access[_-]?key)[ \t]{0,3}[=:][ \t]{0,3}[\"']?([^\s\"']{6,}+)")
 _NUMBER = re.compile(r"(?<![0-9A-Za-z.+])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9A-Za-z])")
 _GROUPED = re.compile(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}")
 #: Words that name a secret for sure, and words before personal and impersonal numbers.
@@ -76,8 +76,8 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def likely_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int, str, str]]:
-    """Kind, start, end, votes and shape of spans that the strict patterns leave out. A vote is
-    ``y``, ``n`` or ``-``."""
+    """Kind, start, end, votes and shape of secrets, and of numbers that the strict patterns
+    leave out. A vote is ``y``, ``n`` or ``-``."""
     found = []
     vote = lambda yes, no: "y" if yes else "n" if no else "-"
     for m in _SECRET.finditer(text):
@@ -86,7 +86,10 @@ def likely_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str
         found.append(("number", *m.span(), False, re.sub("[^0-9]", "", m[0])[:3] in _SERVICE))
     out = []
     for kind, start, end, listed, excluded in found:
-        if any(start < e and s < end for _, s, e in taken):
+        # A secret is kept whole whatever lies in it. As it may be refused later, numbers beside
+        # a strict span in it stay candidates too.
+        overlaps = any(start < e and s < end for _, s, e in taken)
+        if overlaps and kind != "secret":
             continue
         span, before = text[start:end], text[max(0, start - CONTEXT):start]
         digits, variety = sum(c.isdigit() for c in span), len(set(span))
@@ -95,7 +98,8 @@ def likely_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str
                  + vote(variety >= 6, variety <= 3))
         shape = f"{min(len(span) // 4, 9)}{digits * 4 // len(span)}{min(variety // 3, 4)}{int(not span.isalnum())}"
         out.append((kind, start, end, votes, shape))
-        taken = [*taken, (kind, start, end)]
+        if not overlaps:
+            taken = [*taken, (kind, start, end)]
     return out
 
 

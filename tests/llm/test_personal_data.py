@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from georoute.llm.personal_data import estimate, find_personal_data, luhn, strict_spans
+from georoute.llm.personal_data import estimate, find_personal_data, likely_spans, luhn, strict_spans
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -41,6 +41,16 @@ def test_very_long_runs_end_in_time():
         strict_spans(text)
 
 
+def test_secrets_are_reported_to_their_end(spark):
+    values = ["eyJ0eXAi." + "aB3_" * 150, "k7-jane@mail.example/Zq81x", "Rt5#10.20.30.40#mW9"]
+    texts = [f"login password={value} end" for value in values]
+    for text, value in zip(texts, values):
+        assert [s[:3] for s in likely_spans(text, strict_spans(text))] == [("secret", 15, 15 + len(value))]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts * 10)], "doc_id bigint, text string")
+    for r in find_personal_data(docs).collect():
+        assert f"secret:15:{15 + len(values[r['doc_id'] % 3])}" in r["spans"].split(",")
+
+
 def test_unreliable_labelers_lose_weight():
     rng = np.random.default_rng(3)
     truth = rng.random(20_000) < 0.3
