@@ -2,21 +2,23 @@
 
 A text is cut before each run of spaces and around line ends, where no piece of the
 vocabulary reaches across. In each part the best-scored pair of neighbouring pieces is
-merged first, from an agenda; a candidate merge is skipped when its keyed hash says so.
-The hash depends on the seed, the text's variant, the part and the place, so a run can be
-repeated exactly, while other seeds and variants segment the same word in other ways.
-Every segmentation decodes to the text it came from.
+merged first, from an agenda; each candidate merge is skipped with the same chance. The
+draws run on through a document from a start given by the seed and the document's id, so a
+run can be repeated exactly, while every occurrence of a word is segmented anew. Every
+segmentation decodes to the text it came from.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
+import random
 import re
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +28,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from georoute.llm.words import row_slices
 
-#: Share of candidate merges that are skipped, and ways to segment a word under one seed.
+#: Share of candidate merges that are skipped.
 DROPOUT = 0.1
-VARIANTS = 2
 SEED = 1
-#: Parts whose pieces one worker remembers.
+#: Segmentations that one worker remembers, and the longest part in bytes that it does so for:
+#: longer ones rarely meet the same draws again.
 REMEMBERED = 500_000
+SHORT = 24
 MODEL = "piece_bpe_32k.model"
 SLICE_BYTES = 4 << 20
 
+#: More merges than any text has.
+_NEVER = 1 << 60
 _SPACE = "▁"
 _PARTS = re.compile(rb"\n| *[^ \n]+| +")
 
 
 class Encoder(dict):
-    """Maps a part of a text, as UTF-8 with leading spaces, to its piece ids as bytes. Parts
-    are encoded when first asked for."""
+    """Maps a part of a text, as UTF-8 with leading spaces, to its piece ids as bytes and the
+    number of its candidate merges, none skipped. A tuple of a part and numbers of merges gives
+    the pieces when one merge is skipped after each of these numbers, and how many candidates
+    follow the last. Entries are made when first asked for."""
 
-    def __init__(self, model: bytes, dropout: float, key: int):
+    def __init__(self, model: bytes, dropout: float, seed: int):
         super().__init__()
         self.vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(self.vocabulary.get_piece_size())
@@ -53,28 +60,64 @@ class Encoder(dict):
         self.rank = {self.vocabulary.id_to_piece(i): r for r, (_, i) in enumerate(ordinary)}
         self.ids = [i for _, i in ordinary]
         self.byte = [self.vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.skipped_below, self.key = int(dropout * (1 << 32)), key
+        self.dropout, self.seed = dropout, seed
 
-    def __missing__(self, part: bytes) -> bytes:
+    def __missing__(self, key: bytes | tuple) -> tuple[bytes, int]:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[part] = array("i", self.encode(part)).tobytes()
+        part, *gaps = key if isinstance(key, tuple) else (key,)
+        draws = iter([*gaps, _NEVER])
+        ids, left = self.encode(part, next(draws), draws)
+        found = self[key] = ids, _NEVER - left
         return found
 
-    def encode(self, part: bytes) -> list[int]:
-        """Piece ids of one part. A literal space mark is spelled in bytes, so that it is not
-        taken for a space."""
-        text = part.decode()
-        if _SPACE in text:
-            mark = [self.byte[b] for b in _SPACE.encode()]
-            first, *rest = map(self._merge, text.split(_SPACE))
-            return first + [i for ids in rest for i in mark + ids]
-        return self._merge(text)
-
-    def _merge(self, text: str) -> list[int]:
+    def gaps(self, document: object) -> Iterator[int]:
+        """How many candidate merges of a document are made before each one that is skipped."""
+        if self.dropout <= 0:
+            return repeat(_NEVER)
+        if self.dropout >= 1:
+            return repeat(0)
+        draw, scale = random.Random(f"{self.seed} {document}").random, 1 / math.log1p(-self.dropout)
+        return (int(math.log(1 - draw()) * scale) for _ in repeat(None))
+
+    def encode(self, part: bytes, left: int, gaps: Iterator[int]) -> tuple[bytes, int]:
+        """Piece ids of one part whose merge after ``left`` others is skipped, then more by
+        ``gaps``; also the merges left at its end. A literal space mark is spelled in bytes, so
+        that it is not taken for a space."""
+        ids = []
+        for i, text in enumerate(part.decode().split(_SPACE)):
+            if i:
+                ids += [self.byte[b] for b in _SPACE.encode()]
+            own, left = (self._merge if len(text) > SHORT else self._merge_short)(text, left, gaps)
+            ids += own
+        return array("i", ids).tobytes(), left
+
+    def _merge_short(self, text: str, left: int, gaps: Iterator[int]) -> tuple[list[int], int]:
+        """As ``_merge``, by a search of all pairs at each step, which is faster on few."""
+        text = text.replace(" ", _SPACE)
+        rank, pieces = self.rank.get, list(text)
+        pairs = [rank(a + b, _NEVER) for a, b in zip(text, text[1:])]
+        while pairs and (r := min(pairs)) < _NEVER:
+            i = pairs.index(r)
+            if not left:
+                left, pairs[i] = next(gaps), _NEVER
+                continue
+            left -= 1
+            piece = pieces[i] = pieces[i] + pieces.pop(i + 1)
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank(piece + pieces[i + 1], _NEVER)
+            if i:
+                pairs[i - 1] = rank(pieces[i - 1] + piece, _NEVER)
+        ids = []
+        for piece in pieces:
+            r = rank(piece)
+            ids += [self.byte[b] for b in piece.encode()] if r is None else [self.ids[r]]
+        return ids, left
+
+    def _merge(self, text: str, left: int, gaps: Iterator[int]) -> tuple[list[int], int]:
         text = text.replace(" ", _SPACE)
         rank, last = self.rank.get, len(text)
-        salt = zlib.crc32(text.encode(), self.key)
         # A piece from i to e has end[i] = e and start[e] = i; inside it end is 0.
         end, start = list(range(1, last + 1)), list(range(-1, last))
         agenda = [(r, i, i + 2) for i in range(last - 1) if (r := rank(text[i:i + 2])) is not None]
@@ -84,10 +127,10 @@ class Encoder(dict):
             middle = end[i]
             if not middle or middle >= e or end[middle] != e:
                 continue
-            if self.skipped_below:
-                draw = (salt ^ (i * 65_599 + r)) * 0x2C1B3C6D & 0xFFFFFFFF
-                if (draw ^ draw >> 15) * 0x297A2D39 & 0xFFFFFFFF < self.skipped_below:
-                    continue
+            if not left:
+                left = next(gaps)
+                continue
+            left -= 1
             end[i], end[middle], start[e] = e, 0, i
             if e < last and (r := rank(text[i:end[e]])) is not None:
                 heapq.heappush(agenda, (r, i, end[e]))
@@ -98,13 +141,13 @@ class Encoder(dict):
             r = rank(text[at:end[at]])
             ids += [self.byte[b] for b in text[at].encode()] if r is None else [self.ids[r]]
             at = end[at]
-        return ids
+        return ids, left
 
 
 @lru_cache(maxsize=8)
-def encoder(path: str, dropout: float, key: int) -> Encoder:
+def encoder(path: str, dropout: float, seed: int) -> Encoder:
     with open(path, "rb") as file:
-        return Encoder(file.read(), dropout, key)
+        return Encoder(file.read(), dropout, seed)
 
 
 @lru_cache(maxsize=1)
@@ -116,10 +159,26 @@ def piece_texts(path: str) -> list[bytes]:
             for i in range(vocabulary.get_piece_size())]
 
 
-def encode_text(text: bytes, encoders: list[Encoder]) -> bytes:
-    """Piece ids as 32-bit integers. The text chooses its variant by its checksum."""
-    own = encoders[zlib.crc32(text) % len(encoders)]
-    return b"".join(map(own.__getitem__, _PARTS.findall(b" " + text))) if text else b""
+def encode_text(text: bytes, own: Encoder, document: object) -> bytes:
+    """Piece ids as 32-bit integers, by the draws of the document with this id."""
+    if not text:
+        return b""
+    gaps, found = own.gaps(document), []
+    left = next(gaps)
+    for part in _PARTS.findall(b" " + text):
+        if len(part) > SHORT:
+            pieces, left = own.encode(part, left, gaps)
+        else:
+            pieces, merges = own[part]
+            if left < merges:
+                skipped = (part,)
+                while left < merges:
+                    skipped += (left,)
+                    pieces, merges = own[skipped]
+                    left = next(gaps)
+            left -= merges
+        found.append(pieces)
+    return b"".join(found)
 
 
 def decode_text(ids: bytes, texts: list[bytes]) -> bytes:
@@ -133,8 +192,7 @@ def _share(spark: SparkSession, model: str) -> str:
     return os.path.basename(model)
 
 
-def encode(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = SEED,
-           variants: int = VARIANTS) -> DataFrame:
+def encode(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:
     """``doc_id, pieces, n_pieces, lossless`` of every whole text.
 
     ``model`` is the path of a SentencePiece BPE vocabulary with byte fallback and without
@@ -146,11 +204,10 @@ def encode(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = SE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = SparkFiles.get(name)
-        encoders = [encoder(path, dropout, seed * variants + v) for v in range(variants)]
-        texts = piece_texts(path)
+        own, texts = encoder(path, dropout, seed), piece_texts(path)
         for rows in row_slices(batches, "text", SLICE_BYTES):
             column = rows.column("text").cast(pa.binary()).to_pylist()
-            found = [None if t is None else encode_text(t, encoders) for t in column]
+            found = [None if t is None else encode_text(t, own, i) for t, i in zip(column, rows.column("doc_id").to_pylist())]
             sizes = np.array([len(f or b"") // 4 for f in found], np.int64)
             ids = pa.array(np.frombuffer(b"".join(f for f in found if f), np.int32))
             missing = pa.array([f is None for f in found], pa.bool_())

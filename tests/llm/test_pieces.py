@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -26,9 +28,9 @@ def some_texts(n):
 
 def test_without_dropout_pieces_equal_the_library(model):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
-    own = [encoder(model, 0.0, 0)]
+    own = encoder(model, 0.0, 0)
     for text in ODD + some_texts(200):
-        assert np.frombuffer(encode_text(text.encode(), own), np.int32).tolist() == library.encode(text)
+        assert np.frombuffer(encode_text(text.encode(), own, 1), np.int32).tolist() == library.encode(text)
 
 
 def test_dropout_is_repeatable_varied_and_lossless(spark, model):
@@ -44,6 +46,37 @@ def test_dropout_is_repeatable_varied_and_lossless(spark, model):
     assert all(library.decode(runs[0][i]) == t for i, t, _ in rows if t and "▁" not in t)
 
 
+def test_every_occurrence_of_a_word_is_drawn_anew(spark, model):
+    docs = spark.createDataFrame([(i, "\n".join(["information"] * 2_000)) for i in range(2)], "doc_id bigint, text string")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    end, whole = library.encode("a\n")[-1], library.encode("b\ninformation")[2:]
+    first, second = (r["pieces"] for r in encode(docs, model, 0.1).orderBy("doc_id").collect())
+    assert first != second
+    words = Counter(" ".join(map(str, ids)).strip() for ids in split(first, end))
+    assert len(words) > 10 and 0.2 < words[" ".join(map(str, whole))] / 2_000 < 0.9
+
+
+def test_remembered_and_direct_draws_agree(model):
+    own = encoder(model, 0.2, 5)
+    for i, text in enumerate(some_texts(200)):
+        gaps, want = own.gaps(i), b""
+        left = next(gaps)
+        for part in re.findall(rb"\n| *[^ \n]+| +", b" " + text.encode() if text else b""):
+            ids, left = own.encode(part, left, gaps)
+            want += ids
+        assert encode_text(text.encode(), own, i) == want
+
+
+def split(ids, end):
+    parts = [[]]
+    for i in ids:
+        if i == end:
+            parts.append([])
+        else:
+            parts[-1].append(i)
+    return parts
+
+
 def test_more_dropout_gives_more_pieces_and_an_empty_table_none(spark, model):
     docs = spark.createDataFrame([(1, "the following information " * 50), (1, None)], "doc_id bigint, text string")
     sizes = [encode(docs, model, p).agg({"n_pieces": "sum"}).first()[0] for p in (0.0, 0.4, 1.0)]
