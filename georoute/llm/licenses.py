@@ -1,14 +1,15 @@
 """Licences of source and text files.
 
-Every line of a file is compared with licence notices by the cosine of sparse TF-IDF
-vectors. A file with a notice has that licence. Any other file takes the licence of the
-nearest directory above it that holds a licence file. Document frequencies come from all
-files.
+Every stretch of a file as long as a licence notice is compared with it by the cosine of
+sparse TF-IDF vectors, so neither the words around a notice nor line ends matter. A file with a notice has that licence. Any other file takes the licence of the
+nearest directory above it that holds a licence file. Document frequencies of all
+words come from all files.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,19 +25,27 @@ NOTICES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
-#: Least cosine between a line and a notice.
+#: Least cosine between a stretch of text and a notice.
 SIMILAR = 0.7
 LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^notice"
 
 
 def terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda t: t != "")
+    return F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
 
 
-def _weights(notices: dict[str, str], frequency: dict[str, int], files: int) -> tuple[dict[str, float], float]:
-    """The inverse document frequency of the notices' terms, and that of a term seen once."""
-    idf = {t: math.log((files + 1) / (1 + frequency.get(t, 0))) + 0.1 for t in vocabulary(notices)}
-    return idf, math.log((files + 1) / 2) + 0.1
+def term_weights(files: DataFrame, count: int) -> DataFrame:
+    """``term, idf``: the inverse document frequency of every term of ``count`` files."""
+    return (files.select(F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
+            .groupBy("term").agg(F.count("*").alias("n"))
+            .select("term", (F.log((count + 1) / (1 + F.col("n"))) + 0.1).alias("idf")))
+
+
+def vectors_of(texts: dict[str, str], weights: DataFrame, count: int) -> dict[str, dict[str, float]]:
+    """The weighted terms of each text; terms that no file has weigh most."""
+    idf = {r["term"]: r["idf"] for r in weights.filter(F.col("term").isin(vocabulary(texts))).collect()}
+    return {name: {t: n * idf.get(t, math.log(count + 1) + 0.1) for t, n in Counter(notice_terms(text)).items()}
+            for name, text in texts.items()}
 
 
 def vocabulary(notices: dict[str, str]) -> list[str]:
@@ -48,7 +57,7 @@ def notice_terms(text: str) -> list[str]:
 
 
 def telling_terms(vectors: dict[str, dict[str, float]], least: float) -> list[str]:
-    """Terms of which a line must hold one to reach the cosine ``least`` with any notice: the
+    """Terms of which a text must hold one to reach the cosine ``least`` with any notice: the
     heaviest of each notice, until the others are too light to reach it."""
     found = set()
     for vector in vectors.values():
@@ -61,30 +70,45 @@ def telling_terms(vectors: dict[str, dict[str, float]], least: float) -> list[st
     return sorted(found)
 
 
-def notice_matches(files: DataFrame, notices: dict[str, str] = NOTICES, least: float = SIMILAR) -> DataFrame:
+def _stretches(words: Column, name: str, length: int, vector: dict[str, float], least: float) -> Column:
+    """Those stretches of ``length`` words that can reach the cosine ``least`` with the notice:
+    it is at most the share of the notice's vector whose terms they hold."""
+    whole = sum(w * w for w in vector.values())
+    held = lambda part: sum((F.when(F.array_contains(part, t), w * w).otherwise(0.0) for t, w in vector.items()), F.lit(0.0))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
+    parts = F.filter(F.transform(starts, lambda i: F.slice(words, i, length)), lambda part: held(part) >= least * least * whole * (1 - 1e-9))
+    return F.transform(parts, lambda part: F.struct(F.lit(name).alias("license"), F.array_join(part, " ").alias("stretch")))
+
+
+def notice_matches(files: DataFrame, weights: DataFrame, count: int, notices: dict[str, str] = NOTICES,
+                   least: float = SIMILAR) -> DataFrame:
     """``file, license, score``: the best notice of every file (by the hash column ``file``)
-    that has a line with a cosine of at least ``least`` to one."""
-    words = vocabulary(notices)
-    seen = F.explode(F.array_intersect(F.array(*map(F.lit, words)), F.split(F.lower("text"), "[^a-z0-9]+"))).alias("term")
-    frequency = {r["term"]: r["count"] for r in files.select(seen).groupBy("term").count().collect()}
-    idf, rare = _weights(notices, frequency, files.count())
-    vectors = {name: {t: notice_terms(text).count(t) * idf[t] for t in notice_terms(text)} for name, text in notices.items()}
-
-    telling = telling_terms(vectors, least)
-    any_of = lambda text: F.exists(F.array(*map(F.lit, telling)), lambda t: F.contains(text, t))
-    lines = (files.select("file", F.lower("text").alias("text")).filter(any_of(F.col("text")))
-             .select("file", F.posexplode(F.split("text", "\n")).alias("line", "text")).filter(any_of(F.col("text"))))
-    counts = (lines.select("file", "line", F.explode(terms(F.col("text"))).alias("term"))
-              .groupBy("file", "line", "term").agg(F.count("*").alias("n")))
-    weight = lambda vector, other: F.coalesce(F.create_map(*(F.lit(x) for p in vector.items() for x in p))[F.col("term")], F.lit(other))
-    own = F.col("n") * weight(idf, rare)
-    names = sorted(vectors)
-    sums = counts.groupBy("file", "line").agg(
-        F.sqrt(F.sum(own * own)).alias("norm"), *(F.sum(own * weight(vectors[k], 0.0)).alias(f"dot{i}") for i, k in enumerate(names)))
-    scores = F.greatest(*(F.struct((F.col(f"dot{i}") / F.col("norm") / math.hypot(*vectors[k].values())).alias("score"), F.lit(k).alias("license"))
-                          for i, k in enumerate(names)))
-    return (sums.select("file", scores.alias("best")).filter(F.col("best.score") >= least)
-            .groupBy("file").agg(F.max("best").alias("best")).select("file", "best.license", "best.score"))
+    that has a stretch with a cosine of at least ``least`` to one. ``weights`` are those of all
+    terms of the ``count`` files."""
+    vectors = vectors_of(notices, weights, count)
+    lengths = {name: len(notice_terms(text)) for name, text in notices.items()}
+    telling, reach = telling_terms(vectors, least), max(lengths.values())
+
+    # Only the words around telling terms are looked at, and equal surroundings once a file.
+    words = (files.select("file", F.lower("text").alias("text")).filter(F.exists(F.array(*map(F.lit, telling)), lambda t: F.contains(F.col("text"), t)))
+             .select("file", terms(F.col("text")).alias("words")))
+    places = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(telling), i + 1)))
+    first = lambda i: F.greatest(i - reach + 1, F.lit(1))
+    around = F.transform(places, lambda i: F.array_join(F.slice("words", first(i), i + reach - first(i)), " "))
+    near = words.select("file", F.explode(F.array_distinct(around)).alias("near")).select("file", F.split("near", " ").alias("near"))
+    found = near.select("file", F.explode(F.concat(*(_stretches(F.col("near"), k, lengths[k], v, least) for k, v in vectors.items()))).alias("s"))
+    found = found.select("file", "s.license", "s.stretch").distinct().checkpoint()
+
+    counts = (found.select("license", "stretch").distinct().select("license", "stretch", F.explode(F.split("stretch", " ")).alias("term"))
+              .groupBy("license", "stretch", "term").agg(F.count("*").alias("n")).join(weights, "term"))
+    entries = {f"{k} {t}": w for k, v in vectors.items() for t, w in v.items()}
+    other = F.coalesce(F.create_map(*(F.lit(x) for p in entries.items() for x in p))[F.concat_ws(" ", "license", "term")], F.lit(0.0))
+    norms = F.create_map(*(F.lit(x) for k, v in vectors.items() for x in (k, math.hypot(*v.values()))))
+    own = F.col("n") * F.col("idf")
+    scores = (counts.groupBy("license", "stretch").agg(F.sum(own * other).alias("dot"), F.sqrt(F.sum(own * own)).alias("norm"))
+              .select("license", "stretch", (F.col("dot") / F.col("norm") / norms[F.col("license")]).alias("score")).filter(F.col("score") >= least))
+    return (found.join(scores, ["license", "stretch"]).groupBy("file").agg(F.max(F.struct("score", "license")).alias("best"))
+            .select("file", "best.license", "best.score"))
 
 
 def scan_licenses(files: DataFrame, notices: dict[str, str] = NOTICES, least: float = SIMILAR) -> DataFrame:
@@ -99,7 +123,9 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] = NOTICES, least: fl
     ensure_checkpoint_dir(files.sparkSession)
     parent = F.regexp_replace("path", "/?[^/]*$", "")
     files = files.select("path", "text").withColumns({"file": F.xxhash64("path", "text"), "dir": parent})
-    found = notice_matches(files, notices, least).checkpoint()
+    count = files.count()
+    weights = term_weights(files, count).checkpoint()
+    found = notice_matches(files, weights, count, notices, least).checkpoint()
     own = files.select("path", "file", "dir").join(found, "file", "left").checkpoint()
     licensed = (own.filter(F.col("license").isNotNull() & F.regexp_extract("path", "[^/]*$", 0).rlike(LICENSE_FILE))
                 .groupBy("dir").agg(F.max(F.struct("score", "license")).alias("best")).withColumnRenamed("dir", "above"))

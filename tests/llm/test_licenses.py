@@ -25,3 +25,15 @@ def test_no_licence_files_missing_paths_and_an_empty_table(spark):
     got = [(r["path"], r["license"], r["basis"]) for r in scan_licenses(table).collect()]
     assert sorted(got, key=str) == [("a/b", None, None), (None, "CC-BY-NC-4.0", "notice"), (None, None, None)]
     assert scan_licenses(table.limit(0)).count() == 0
+
+
+def test_notices_are_found_in_large_tables_and_in_longer_lines(spark):
+    texts = {"a": ("This file is licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+             "b": ("As said elsewhere, this project is released under the MIT License and comes with several worked examples.", "MIT"),
+             "c": ("# This work is licensed under the GNU General\n# Public License, version 3, by its authors.", "GPL-3.0-only"),
+             "d": ("a licence to publish the general version of this work", None)}
+    for others in (100, 100_000):
+        plain = spark.range(others).selectExpr("concat('plain/', id) path", "'this file is a project and comes with the work' text")
+        table = plain.union(spark.createDataFrame([(p, t) for p, (t, _) in texts.items()], "path string, text string"))
+        got = {r["path"]: r["license"] for r in scan_licenses(table).filter("path not like 'plain/%'").collect()}
+        assert got == {p: name for p, (_, name) in texts.items()}
