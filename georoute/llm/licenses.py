@@ -1,7 +1,7 @@
 """Licences of source and text files.
 
 Every stretch of a file as long as a licence notice is compared with it by the cosine of
-sparse TF-IDF vectors, so neither the words around a notice nor line ends matter. A file with a notice has that licence. Any other file takes the licence of the
+sparse TF-IDF vectors, so neither the words around a notice nor line ends matter. Licence files are also compared as a whole with the full texts of licences. A file with a notice has that licence. Any other file takes the licence of the
 nearest directory above it that holds a licence file. Document frequencies of all
 words come from all files.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,18 @@ NOTICES = {
 }
 #: Least cosine between a stretch of text and a notice.
 SIMILAR = 0.7
+#: Least cosine between a licence file and the text of a licence; it is higher, as long texts
+#: share many common words.
+SAME_TEXT = 0.9
 LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^notice"
 
 
+def license_texts() -> dict[str, str]:
+    """The full texts of licences, by SPDX identifier."""
+    folder = resources.files("georoute.llm") / "license_texts"
+    return {f.name.removesuffix(".txt"): f.read_text() for f in folder.iterdir() if f.name.endswith(".txt")}
+
+
 def terms(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
 
@@ -111,10 +121,28 @@ def notice_matches(files: DataFrame, weights: DataFrame, count: int, notices: di
             .select("file", "best.license", "best.score"))
 
 
+def text_matches(files: DataFrame, weights: DataFrame, count: int, texts: dict[str, str], least: float = SAME_TEXT) -> DataFrame:
+    """``file, license, score``: the licence text most like each whole file, if their cosine is
+    at least ``least``. ``weights`` are as in ``notice_matches``."""
+    vectors = vectors_of(texts, weights, count)
+    names = sorted(vectors)
+    table = files.sparkSession.createDataFrame([(t, [vectors[k].get(t, 0.0) for k in names]) for t in vocabulary(texts)],
+                                               "term string, parts array<double>")
+    counts = (files.select("file", F.explode(terms(F.col("text"))).alias("term")).groupBy("file", "term").agg(F.count("*").alias("n"))
+              .join(weights, "term").join(F.broadcast(table), "term", "left"))
+    own = F.col("n") * F.col("idf")
+    sums = counts.groupBy("file").agg(F.sqrt(F.sum(own * own)).alias("norm"),
+                                      *(F.coalesce(F.sum(own * F.col("parts")[i]), F.lit(0.0)).alias(f"dot{i}") for i in range(len(names))))
+    scores = F.array_max(F.array(*(F.struct((F.col(f"dot{i}") / F.col("norm") / math.hypot(*vectors[k].values())).alias("score"), F.lit(k).alias("license"))
+                                   for i, k in enumerate(names))))
+    return sums.select("file", scores.alias("best")).filter(F.col("best.score") >= least).select("file", "best.license", "best.score")
+
+
 def scan_licenses(files: DataFrame, notices: dict[str, str] = NOTICES, least: float = SIMILAR) -> DataFrame:
     """``path, license, score, basis, licensed_dir`` of every file of ``path, text``.
 
-    ``basis`` is ``notice`` for a file with a notice of its own and ``inherited`` for one below
+    ``basis`` is ``notice`` for a file with a notice or, in a licence file, a whole licence text
+    of its own, which goes before notices in it, and ``inherited`` for one below
     a directory whose licence file has one; ``licensed_dir`` is that directory. Of several
     licence files in a directory the best match counts, then the name that sorts last. Files
     without a licence, and those without a path or text of their own, have nulls. Repeated
@@ -125,9 +153,13 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] = NOTICES, least: fl
     files = files.select("path", "text").withColumns({"file": F.xxhash64("path", "text"), "dir": parent})
     count = files.count()
     weights = term_weights(files, count).checkpoint()
-    found = notice_matches(files, weights, count, notices, least).checkpoint()
+    named = F.regexp_extract("path", "[^/]*$", 0).rlike(LICENSE_FILE)
+    whole = text_matches(files.filter(named), weights, count, license_texts()).withColumn("whole", F.lit(True))
+    found = (notice_matches(files, weights, count, notices, least).withColumn("whole", F.lit(False)).unionByName(whole)
+             .groupBy("file").agg(F.max(F.struct("whole", "score", "license")).alias("best"))
+             .select("file", "best.license", "best.score").checkpoint())
     own = files.select("path", "file", "dir").join(found, "file", "left").checkpoint()
-    licensed = (own.filter(F.col("license").isNotNull() & F.regexp_extract("path", "[^/]*$", 0).rlike(LICENSE_FILE))
+    licensed = (own.filter(F.col("license").isNotNull() & named)
                 .groupBy("dir").agg(F.max(F.struct("score", "license")).alias("best")).withColumnRenamed("dir", "above"))
     steps = F.split("dir", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))

@@ -1,6 +1,6 @@
 """Licence notices and their inheritance on a small made-up file tree."""
 
-from georoute.llm.licenses import scan_licenses
+from georoute.llm.licenses import license_texts, scan_licenses
 
 
 def test_notices_and_nearest_licence_directory(spark):
@@ -37,3 +37,12 @@ def test_notices_are_found_in_large_tables_and_in_longer_lines(spark):
         table = plain.union(spark.createDataFrame([(p, t) for p, (t, _) in texts.items()], "path string, text string"))
         got = {r["path"]: r["license"] for r in scan_licenses(table).filter("path not like 'plain/%'").collect()}
         assert got == {p: name for p, (_, name) in texts.items()}
+
+
+def test_licence_files_are_known_by_their_whole_text(spark):
+    texts = license_texts()
+    rows = [(f"{k}/LICENSE", f"Copyright (c) 2021 Some Person\n\n{t.replace('MIT License', '')}") for k, t in texts.items()]
+    prose = "The cat sat on the mat and looked to the end of the road, for it was the way of the cat to look. " * 40
+    rows += [(f"{k}/src/a.txt", "plain words") for k in texts] + [("prose/LICENSE", prose), ("prose/a.txt", "plain words")]
+    got = {r["path"]: r["license"] for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {p: p.split("/")[0] if p.split("/")[0] in texts else None for p, _ in rows}
