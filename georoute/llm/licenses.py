@@ -1,9 +1,10 @@
 """Licences of source and text files.
 
 Every stretch of a file as long as a licence notice is compared with it by the cosine of
-sparse TF-IDF vectors, so neither the words around a notice nor line ends matter. Licence files are also compared as a whole with the full texts of licences. A file with a notice has that licence. Any other file takes the licence of the
-nearest directory above it that holds a licence file. Document frequencies of all
-words come from all files.
+sparse TF-IDF vectors, so neither the words around a notice nor line ends matter. Licence
+files are also compared as a whole with the full texts of licences. A file with either has
+that licence. Any other file takes the licence of the nearest directory above it that holds a
+licence file. Document frequencies of all words come from all files.
 """
 
 from __future__ import annotations
