@@ -2,7 +2,7 @@
 
 A word is a longest run of word bytes. Both word alphabets below are closed under UTF-8:
 every byte of a non-ASCII character is a word byte, so words of bytes are words of
-characters. A-Z count as a-z. Equal words have equal 64-bit hashes; two different words
+characters. A-Z count as a-z unless told otherwise. Equal words have equal 64-bit hashes; two different words
 share one with a chance of about 2**-64.
 """
 
@@ -47,7 +47,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.r_[np.uint64(1), np.full(n - 1, base, np.uint64)])
 
 
-_codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_exact_codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_codes = _exact_codes.copy()
 _codes[65:91] = _codes[97:123]
 _power = np.empty(0, np.uint64)
 _inverse = np.empty(0, np.uint64)
@@ -84,9 +85,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray,
     return starts, ends
 
 
-def hash_words(column: pa.Array, alphabet: np.ndarray) -> Words:
-    data, offsets = text_bytes(column)
-    starts, ends = word_spans(data, offsets, alphabet)
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               fold: bool = True) -> np.ndarray:
+    """The hash of each span of bytes; ``fold`` counts A-Z as a-z."""
+    codes = _codes if fold else _exact_codes
     hashes = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -94,11 +96,27 @@ def hash_words(column: pa.Array, alphabet: np.ndarray) -> Words:
         begin, end = starts[at], ends[to - 1]
         power, inverse = _tables(max(CHUNK * 2, int(end - begin)))
         sums = np.zeros(end - begin + 1, np.uint64)
-        np.cumsum(_codes[data[begin:end]] * power[: end - begin], out=sums[1:])
+        np.cumsum(codes[data[begin:end]] * power[: end - begin], out=sums[1:])
         s, e = starts[at:to] - begin, ends[at:to] - begin
         hashes[at:to] = mix((sums[e] - sums[s]) * inverse[s])
         at = to
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return hashes
+
+
+def hash_words(column: pa.Array, alphabet: np.ndarray, fold: bool = True) -> Words:
+    data, offsets = text_bytes(column)
+    starts, ends = word_spans(data, offsets, alphabet)
+    return Words(hash_spans(data, starts, ends, fold), np.searchsorted(starts, offsets))
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every ``size`` consecutive words."""
+    n = max(0, len(words) - size + 1)
+    h = np.full(n, size, np.uint64)
+    for i in range(size):
+        h = (h + words[i:i + n]) * np.uint64(_BASE)
+        h ^= h >> np.uint64(29)
+    return mix(h)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -106,13 +124,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     is one shingle, a text without words has none."""
     if not len(words):
         return words
-    size = min(size, len(words))
-    n = len(words) - size + 1
-    h = np.full(n, size, np.uint64)
-    for i in range(size):
-        h = (h + words[i:i + n]) * np.uint64(_BASE)
-        h ^= h >> np.uint64(29)
-    return np.unique(mix(h))
+    return np.unique(run_hashes(words, min(size, len(words))))
 
 
 def row_slices(batches: Iterator[pa.RecordBatch], text: str,
