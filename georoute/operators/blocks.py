@@ -39,6 +39,15 @@ def prefix_map(networks: DataFrame, assignment: DataFrame) -> DataFrame:
     return networks.select("network", "iso3").join(labels, "iso3").select("network", "backend").distinct()
 
 
+def release_maps(blocks: DataFrame, locations: DataFrame, countries_raw: DataFrame, assignment: DataFrame) -> DataFrame:
+    """The prefix maps of several block releases at once: ``build, network, backend`` for
+    ``blocks`` with their ``build``."""
+    pairs = countries_raw.dropna().distinct()
+    labels = assignment.select("iso3", "backend")
+    places = locations.select("geoname_id", "iso2").join(pairs, "iso2").join(labels, "iso3").select("geoname_id", "backend").distinct()
+    return blocks.join(places, "geoname_id").select("build", "network", "backend").distinct()
+
+
 def continent_fallback(
     blocks: DataFrame,
     locations: DataFrame,

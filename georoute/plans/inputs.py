@@ -59,11 +59,33 @@ def prefix_map(
     return blk.prefix_map(networks(spark, data_dir), assignment(spark, data_dir, sites, aliases))
 
 
+def map_of(spark: SparkSession, data_dir: str, blocks: DataFrame, locations: DataFrame | None = None) -> DataFrame:
+    """The (network, backend) map of the given blocks, for instance those of another release."""
+    places = raw_locations(spark, data_dir) if locations is None else locations
+    countries = blk.network_countries(blk.locate_blocks(blocks, places), countries_raw(spark, data_dir))
+    return blk.prefix_map(countries, assignment(spark, data_dir))
+
+
+def numbered_releases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list]:
+    """The blocks of all releases, oldest first, with ``release`` 0, 1, ...; and the dates of
+    the past ones. The block tables are the newest release."""
+    past = tables.read_table(spark, data_dir, "past_blocks")
+    dates = [r[0] for r in past.select("released_on").distinct().orderBy("released_on").collect()]
+    number = F.array_position(F.array(*(F.lit(d) for d in dates)), F.col("released_on")) - 1 if dates else F.lit(0)
+    newest = tables.scan_blocks(spark, data_dir).select(F.lit(len(dates)).alias("release"), "network", "geoname_id")
+    return past.select(number.cast("int").alias("release"), "network", "geoname_id").unionByName(newest), dates
+
+
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log with delivery copies removed (copies share request_id)."""
     return tables.scan_requests(spark, data_dir).dropDuplicates(["request_id"])
 
 
+def distinct_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response log with repeated rows removed (copies share request_id)."""
+    return tables.read_table(spark, data_dir, "http_responses").dropDuplicates(["request_id"])
+
+
 def distinct_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probe log with delivery copies removed (copies share probe_id)."""
     return tables.scan_probes(spark, data_dir).dropDuplicates(["probe_id"])

@@ -7,12 +7,16 @@ the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georoute.config import DEFAULT_CONTINENT_BACKENDS, DEFAULT_SITES
 from georoute.operators import assignment as asg
 from georoute.operators import blocks as blk
+from georoute.operators import stability
+from georoute.operators.ranges import country_changes, uniform_networks
 from georoute.plans import inputs
 from georoute.session import fresh_dir
 from georoute.sources import files, tables
@@ -174,18 +178,54 @@ def assignment_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 def prefix_map_changes(spark: SparkSession, data_dir: str, serving_path: str | None = None) -> DataFrame:
     """Compare a newly built map with the map file in service before deploying it.
 
-    ``serving_path`` names the file in service. Without it, the serving map is built
-    from the same tables with the US site withdrawn, as a stand-in for an older
-    deployment, and written in its file form first.
+    ``serving_path`` names the file in service. Without it, the map of the previous block
+    release is built and written in its file form first.
     """
     if serving_path is None:
         serving_path = f"{fresh_dir(spark, 'serving-map')}/map"
-        previous = inputs.prefix_map(spark, data_dir, sites=[s for s in DEFAULT_SITES if s != "us"])
-        files.write_prefix_map(previous, serving_path)
+        past = tables.read_table(spark, data_dir, "past_blocks")
+        previous = past.join(F.broadcast(past.agg(F.max("released_on").alias("released_on"))), "released_on")
+        files.write_prefix_map(inputs.map_of(spark, data_dir, previous), serving_path)
     serving = files.read_prefix_map(spark, serving_path)
     return blk.map_changes(inputs.prefix_map(spark, data_dir), serving)
 
 
+def build_map_from_csv(spark: SparkSession, data_dir: str, block_files: list[str], location_file: str) -> DataFrame:
+    """Build the map from published CSV files of blocks and locations, and write the proxy's
+    map file. Country and distance tables come from ``data_dir``."""
+    blocks = [tables.read_csv(spark, path, "network STRING, geoname_id BIGINT") for path in block_files]
+    locations = tables.read_csv(
+        spark, location_file, "geoname_id BIGINT, continent_code STRING, country_iso_code STRING",
+    ).withColumnRenamed("country_iso_code", "iso2")
+    out = fresh_dir(spark, "prefix-map")
+    files.write_prefix_map(inputs.map_of(spark, data_dir, reduce(DataFrame.unionByName, blocks), locations), f"{out}/map")
+    return files.read_prefix_map(spark, f"{out}/map")
+
+
+def compact_prefix_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map as the fewest networks without overlap, written as a map file."""
+    out = fresh_dir(spark, "compact-map")
+    files.write_prefix_map(uniform_networks(inputs.prefix_map(spark, data_dir)), f"{out}/map")
+    return files.read_prefix_map(spark, f"{out}/map")
+
+
+def block_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that changed country from each block release to the next."""
+    blocks, dates = inputs.numbered_releases(spark, data_dir)
+    found = country_changes(blocks, inputs.raw_locations(spark, data_dir).select("geoname_id", "iso2"))
+    since = F.get(F.array(*(F.lit(d) for d in dates)).cast("array<date>"), F.col("release"))
+    return found.select(since.alias("since"), "family", "old_country", "new_country", "addresses")
+
+
+def route_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of backend per client network over the maps of all block releases."""
+    blocks, dates = inputs.numbered_releases(spark, data_dir)
+    maps = blk.release_maps(
+        blocks.withColumnRenamed("release", "build"), inputs.raw_locations(spark, data_dir),
+        inputs.countries_raw(spark, data_dir), inputs.assignment(spark, data_dir))
+    return stability.route_stability(tables.scan_requests(spark, data_dir), maps, len(dates) + 1)
+
+
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each inner join of the map job loses, and labels with no pool."""
     from georoute.plans import discovery

@@ -31,11 +31,14 @@ REQUESTS_SCHEMA = (
     "request_id BIGINT, ts TIMESTAMP, src STRING, xff STRING, method STRING, path STRING, "
     "host STRING, user_agent STRING"
 )
+RESPONSES_SCHEMA = "request_id BIGINT, status INT, ended_at TIMESTAMP, bytes_sent BIGINT"
+PAST_BLOCKS_SCHEMA = "released_on DATE, network STRING, geoname_id BIGINT"
 PROBES_SCHEMA = "probe_id BIGINT, server STRING, checked_at BIGINT, ret INT, body STRING"
 
 SCHEMAS = {
     "ipv4_blocks": BLOCKS_SCHEMA,
     "ipv6_blocks": BLOCKS_SCHEMA,
+    "past_blocks": PAST_BLOCKS_SCHEMA,
     "geo_locations": LOCATIONS_SCHEMA,
     "country_codes": COUNTRY_CODES_SCHEMA,
     "country_distances": DISTANCES_SCHEMA,
@@ -43,6 +46,7 @@ SCHEMAS = {
     "dns_records": DNS_SCHEMA,
     "endpoint_lines": LINES_SCHEMA,
     "http_requests": REQUESTS_SCHEMA,
+    "http_responses": RESPONSES_SCHEMA,
     "timestamp_probes": PROBES_SCHEMA,
     "fetch_log": LINES_SCHEMA,
 }
@@ -96,6 +100,20 @@ def scan_country_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` from a published CSV file with a header line.
+
+    Columns are found by name, in any order, among others. Text is taken as it stands, with its
+    spaces and quoted line breaks; an empty field is null and a quoted empty one is empty text.
+    Because a quoted field may hold line breaks, one task reads each file. Files under one path
+    have to share their header.
+    """
+    # No field of text holds this character, so no value but a missing one reads as null.
+    found = spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue="\0", emptyValue="", inferSchema=False)
+    names = [field.strip().rsplit(" ", 1) for field in schema.split(",")]
+    return found.select(*(F.col(f"`{name}`").cast(kind).alias(name) for name, kind in names))
+
+
 def scan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "http_requests")
 
