@@ -146,6 +146,35 @@ def assignment_changes(base: DataFrame, alternative: DataFrame, networks: DataFr
     )
 
 
+def site_gains(demand: DataFrame, countries: DataFrame, distances: DataFrame, sites: Iterable[str]) -> DataFrame:
+    """``iso3, requests, saved_km`` for each country without a mirror: the requests that a new
+    mirror there would take over, and the distance it would save them.
+
+    ``demand`` has each ``origin`` country's ``requests`` and their present ``km``. A new site
+    takes a country when it ranks before that country's nearest site, so one comparison per
+    pair of countries answers for all candidates at once. The new site's own country moves
+    even if that is farther; countries with a mirror of their own stay.
+    """
+    present = site_countries(countries, sites)
+    nearest = nearest_site(candidate_pairs(distances, present)).select(
+        F.col("iso3").alias("iso_o"), "backend_iso3", F.col("dist").alias("nearest"))
+    candidates = countries.where("iso2 is not null and iso3 is not null").select("iso3").distinct().join(
+        present.select("iso3"), "iso3", "left_anti")
+
+    def rank(dist: str, site: str):
+        return F.struct(F.col(dist).isNull().alias("unknown"), F.col(dist).alias("km"), F.col(site).alias("site"))
+
+    home = F.col("iso_o") == F.col("iso_d")
+    nearer = (F.col("backend_iso3") != F.col("iso_o")) & (rank("dist", "iso_d") < rank("nearest", "backend_iso3"))
+    pairs = distances.groupBy("iso_o", "iso_d").agg(F.min("dist").alias("dist"))
+    moves = pairs.join(candidates, F.col("iso_d") == F.col("iso3")).join(nearest, "iso_o").where(home | nearer)
+    measured = demand.where("km is not null").select(F.col("origin").alias("iso_o"), "km", "requests")
+    gains = moves.join(measured, "iso_o").groupBy("iso3").agg(
+        F.sum("requests").alias("requests"),
+        F.sum((F.col("km") - F.col("dist")) * F.col("requests")).alias("saved_km"))
+    return candidates.join(gains, "iso3", "left").fillna({"requests": 0, "saved_km": 0.0})
+
+
 def coverage_gaps(
     blocks: DataFrame,
     locations_raw: DataFrame,

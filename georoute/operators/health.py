@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from georoute.config import HealthConfig
 from georoute.functions.text import stamp_value
 from georoute.functions.time import day_of_epoch
+from georoute.operators.ordered import beside, in_ranges
 from georoute.session import ensure_checkpoint_dir
 
 
@@ -36,23 +37,10 @@ def freshness_verdicts(probes: DataFrame, cfg: HealthConfig = HealthConfig()) ->
     )
 
 
-def _series(partition: str = "server") -> Window:
-    return Window.partitionBy(partition).orderBy("checked_at", "probe_id")
-
-
-# A server series up to this many rows is ordered and scanned in one task. A longer
-# one (a server holding a large share of all checks) is split into time buckets of
-# SERIES_BUCKET_S seconds, scanned in parallel, with state carried across buckets.
-MAX_SERIES_ROWS = 4_000_000
+# A server's series is scanned in buckets of this many seconds, with state carried from one
+# to the next, so that no server, however often checked, fills one task.
 SERIES_BUCKET_S = 86_400
 
-
-def _split_series(rows: DataFrame, max_series_rows: int) -> bool:
-    """Whether the longest server series exceeds ``max_series_rows``, measured with one
-    partially aggregated count per server."""
-    longest = rows.groupBy("server").count().agg(F.max("count")).first()[0] or 0
-    return longest > max_series_rows
-
 _ORDER = ("checked_at", "probe_id")
 
 
@@ -106,7 +94,6 @@ def health_timeline(
     fall: int = 3,
     rise: int = 2,
     bucket_s: int = SERIES_BUCKET_S,
-    max_series_rows: int = MAX_SERIES_ROWS,
 ) -> DataFrame:
     """Debounced state after each verdict: down once ``fall`` failures come in a row,
     up again once ``rise`` passes come in a row; every server starts up.
@@ -118,13 +105,6 @@ def health_timeline(
     """
     ok = F.col(healthy) if isinstance(healthy, str) else healthy
     plain = verdicts.select("probe_id", "server", "checked_at", ok.alias("healthy"))
-    if not _split_series(plain, max_series_rows):
-        whole = _series()
-        w_fails = F.count_if(~F.col("healthy")).over(whole.rowsBetween(-(fall - 1), 0))
-        w_passes = F.count_if(F.col("healthy")).over(whole.rowsBetween(-(rise - 1), 0))
-        w_events = plain.withColumn("event", F.when(w_fails >= fall, F.lit(False)).when(w_passes >= rise, F.lit(True)))
-        w_up = F.last("event", ignorenulls=True).over(whole.rowsBetween(Window.unboundedPreceding, 0))
-        return w_events.select("probe_id", "server", "checked_at", "healthy", F.coalesce(w_up, F.lit(True)).alias("up"))
     base = _bucketed(plain, bucket_s)
     with_ctx = _with_context(base, max(fall, rise) - 1)
     series = _in_bucket()
@@ -154,67 +134,57 @@ def _ttl(cfg: HealthConfig) -> Column:
 def _as_of(lookups: DataFrame, readings: DataFrame, value_cols: list[str]) -> DataFrame:
     """Backward as-of join within a lifetime.
 
-    ``lookups``: key, lookup_id, t, ttl. ``readings``: key, reading_id, t, ttl and the
-    value columns. Each lookup gets the latest reading (largest t, then reading_id) with
-    t_reading <= t and t - t_reading < ttl, or nulls. Rows are bucketed by floor(t / ttl)
-    and each reading is copied to its own and the next bucket, so every lookup finds all
-    readings young enough in its own (key, bucket) partition.
+    ``lookups``: key, t, ttl and the struct ``row``. ``readings``: key, reading_id, t, ttl and
+    the value columns. The fields of each ``row`` come back with ``reading``, the latest reading
+    (largest t, then reading_id) with t_reading <= t and t - t_reading < ttl, or null. Rows are
+    bucketed by floor(t / ttl) and each reading is copied to its own and the next bucket, so
+    every lookup finds all readings young enough in its own (key, bucket) partition.
     """
     bucket = F.floor(F.col("t") / F.col("ttl"))
-    payload = F.struct(F.col("t").alias("read_at"), *[F.col(c) for c in value_cols])
     reads = readings.select(
-        "key",
-        F.explode(F.array(bucket, bucket + 1)).alias("bucket"),
-        "t", F.lit(0).alias("kind"), F.col("reading_id").alias("order_id"),
-        F.lit(None).cast("bigint").alias("lookup_id"), "ttl",
-        payload.alias("reading"),
-    )
-    looks = lookups.select(
-        "key", bucket.alias("bucket"), "t", F.lit(1).alias("kind"),
-        F.col("lookup_id").alias("order_id"), "lookup_id", "ttl",
-        F.lit(None).cast(payload_type(readings, value_cols)).alias("reading"),
+        "key", F.explode(F.array(bucket, bucket + 1)).alias("bucket"), "t", "ttl", "reading_id",
+        F.lit(0).alias("kind"), F.struct(F.col("t").alias("read_at"), *value_cols).alias("reading"),
     )
+    looks = lookups.select("key", bucket.alias("bucket"), "t", "ttl", F.lit(1).alias("kind"), "row")
     w = (
         Window.partitionBy("key", "bucket")
-        .orderBy("t", "kind", "order_id")
+        .orderBy("t", "kind", "reading_id")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    merged = reads.unionByName(looks).withColumn(
+    merged = reads.unionByName(looks, allowMissingColumns=True).withColumn(
         "latest", F.last("reading", ignorenulls=True).over(w)
     )
     fresh = F.col("latest.read_at") > F.col("t") - F.col("ttl")
-    return merged.where(F.col("kind") == 1).select(
-        "lookup_id", F.when(fresh, F.col("latest")).alias("reading")
-    )
+    return merged.where(F.col("kind") == 1).select("row.*", F.when(fresh, F.col("latest")).alias("reading"))
 
 
-def payload_type(readings: DataFrame, value_cols: list[str]) -> str:
-    fields = ["read_at: bigint"] + [f"`{c}`: {readings.schema[c].dataType.simpleString()}" for c in value_cols]
-    return "struct<" + ", ".join(f.replace(": ", ":") for f in fields) + ">"
-
-
-def reading_as_of(probes: DataFrame, cfg: HealthConfig = HealthConfig()) -> DataFrame:
+def reading_as_of(probes: DataFrame, cfg: HealthConfig = HealthConfig(), keep: tuple[str, ...] = ()) -> DataFrame:
     """For each failed fetch, the reading a cache would still serve: the server's latest
     successful fetch younger than its lifetime (60 s for mirrors, 60 h for the origin).
-    ``probes`` must hold one row per probe_id."""
-    checks = probes.where(F.col("ret") != 0).select(
-        F.col("server").alias("key"), F.col("probe_id").alias("lookup_id"),
-        F.col("checked_at").alias("t"), _ttl(cfg).alias("ttl"),
-    )
-    readings = probes.where(F.col("ret") == 0).select(
-        F.col("server").alias("key"), F.col("probe_id").alias("reading_id"),
-        F.col("checked_at").alias("t"), _ttl(cfg).alias("ttl"), "body",
-    )
-    matched = _as_of(checks, readings, ["body"])
-    return (
-        probes.where(F.col("ret") != 0)
-        .select("probe_id", "server", "checked_at")
-        .join(matched, F.col("probe_id") == F.col("lookup_id"), "left")
-        .select(
-            "probe_id", "server", "checked_at",
-            F.col("reading.read_at").alias("read_at"), F.col("reading.body").alias("body"),
-        )
-    )
+    ``probes`` must hold one row per probe_id; its columns ``keep`` come along."""
+    own = ["probe_id", "server", "checked_at", *keep]
+    timed = probes.withColumns({"key": F.col("server"), "t": F.col("checked_at"), "ttl": _ttl(cfg)})
+    checks = timed.where(F.col("ret") != 0).select("key", "t", "ttl", F.struct(*own).alias("row"))
+    readings = timed.where(F.col("ret") == 0).select("key", F.col("probe_id").alias("reading_id"), "t", "ttl", "body")
+    return _as_of(checks, readings, ["body"]).select(*own, "reading.read_at", "reading.body")
+
+
+def stale_serving_time(probes: DataFrame, cfg: HealthConfig = HealthConfig(), ranges: int | None = None) -> DataFrame:
+    """``server, cached_s, stale_s`` per mirror server: how long failed checks were answered from
+    the cache, and how long with a reading already older than ``max_age_s``.
+
+    A check is answered from the cache until the reading expires or the server's next check,
+    failed or not. ``probes`` must hold one row per probe_id."""
+    order = ["server", *_ORDER]
+    mirrors = in_ranges(probes.where(F.col("server") != cfg.origin_server), order, ranges)
+    following = beside(mirrors, order, F.struct("server", "checked_at"), "next", 1)
+    until = F.when(F.col("next.server") == F.col("server"), F.col("next.checked_at"))
+    read = reading_as_of(following.withColumn("until", until), cfg, keep=("until",)).where("read_at is not null")
+    served = F.least(F.col("read_at") + cfg.mirror_ttl_s, "until") - F.col("checked_at")
+    stale = stamp_value("body") < F.col("checked_at") - cfg.max_age_s
+    totals = read.groupBy("server").agg(F.sum(served).alias("cached_s"), F.sum(F.when(stale, served)).alias("stale_s"))
+    return mirrors.select("server").distinct().join(totals, "server", "left").select(
+        "server", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("cached_s", "stale_s")))
 
 
 def origin_lag(verdicts: DataFrame, probes: DataFrame, cfg: HealthConfig = HealthConfig()) -> DataFrame:
@@ -231,41 +201,25 @@ def origin_lag(verdicts: DataFrame, probes: DataFrame, cfg: HealthConfig = Healt
     servers = verdicts.select(F.col("server").alias("key")).distinct()
     readings = origin.crossJoin(F.broadcast(servers)).withColumn("ttl", ttl)
     lookups = verdicts.select(
-        F.col("server").alias("key"), F.col("probe_id").alias("lookup_id"),
-        F.col("checked_at").alias("t"), ttl.alias("ttl"),
+        F.col("server").alias("key"), F.col("checked_at").alias("t"), ttl.alias("ttl"),
+        F.struct("probe_id", "server", "checked_at", "mirror_ts").alias("row"),
     )
-    matched = _as_of(lookups, readings, ["origin_ts"])
     lag = F.col("origin_ts") - F.col("mirror_ts")
-    joined = verdicts.join(matched, F.col("probe_id") == F.col("lookup_id"), "left").withColumn(
-        "origin_ts", F.col("reading.origin_ts")
-    )
-    return joined.select(
+    matched = _as_of(lookups, readings, ["origin_ts"]).withColumn("origin_ts", F.col("reading.origin_ts"))
+    return matched.select(
         "probe_id", "server", "checked_at", "mirror_ts", "origin_ts",
         lag.alias("lag_s"),
         F.when(lag.isNull(), "unknown").when(lag > 0, "behind").when(lag == 0, "equal").otherwise("ahead").alias("sync"),
     )
 
 
-def outage_intervals(
-    timeline: DataFrame, bucket_s: int = SERIES_BUCKET_S, max_series_rows: int = MAX_SERIES_ROWS
-) -> DataFrame:
+def outage_intervals(timeline: DataFrame, bucket_s: int = SERIES_BUCKET_S) -> DataFrame:
     """Outages per server: from the check that turned it down to the next check that
     found it up; open outages have null end and duration.
 
     A start is a down row after an up row (or first); every row is tagged with the
-    latest start at or before it (carried across time buckets for a long series) and
-    grouped by it."""
+    latest start at or before it, carried across time buckets, and grouped by it."""
     plain = timeline.select("probe_id", "server", "checked_at", "up")
-    if not _split_series(plain, max_series_rows):
-        whole = _series()
-        starts = plain.withColumn("_start", (~F.col("up")) & F.coalesce(F.lag("up").over(whole), F.lit(True)))
-        tagged = starts.withColumn(
-            "_outage",
-            F.last(F.when(F.col("_start"), F.struct(*_ORDER)), ignorenulls=True).over(
-                whole.rowsBetween(Window.unboundedPreceding, 0)
-            ),
-        )
-        return _outage_rows(tagged)
     rows = _bucketed(plain, bucket_s)
     prev_up = F.lag("up").over(_in_bucket())
     flagged = _with_context(rows, 1).withColumn(
@@ -288,16 +242,10 @@ def _outage_rows(tagged: DataFrame) -> DataFrame:
     )
 
 
-def availability(
-    timeline: DataFrame, bucket_s: int = SERIES_BUCKET_S, max_series_rows: int = MAX_SERIES_ROWS
-) -> DataFrame:
+def availability(timeline: DataFrame, bucket_s: int = SERIES_BUCKET_S) -> DataFrame:
     """Each server's share of time up between its first and last check; a state holds
-    until the next check. In a long series split into time buckets, the last check of a
-    bucket holds until the first check of the server's next non-empty bucket."""
+    until the next check; the last check of a time bucket holds until the first check of the server's next non-empty bucket."""
     plain = timeline.select("probe_id", "server", "checked_at", "up")
-    if not _split_series(plain, max_series_rows):
-        spans = plain.withColumn("_span", F.lead("checked_at").over(_series()) - F.col("checked_at"))
-        return _availability_rows(spans)
     rows = _bucketed(plain, bucket_s)
     firsts = rows.groupBy("server", "_b").agg(F.min("checked_at").alias("_first")).withColumn(
         "_next_first", F.lead("_first").over(_buckets())
@@ -322,25 +270,20 @@ def daily_verdict_counts(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy(day.alias("day"), "server", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
-def probe_gaps(
-    probes: DataFrame, gap_s: int, bucket_s: int = SERIES_BUCKET_S, max_series_rows: int = MAX_SERIES_ROWS
-) -> DataFrame:
+def probe_gaps(probes: DataFrame, gap_s: int, bucket_s: int = SERIES_BUCKET_S) -> DataFrame:
     """Stretches longer than ``gap_s`` between consecutive distinct check times of a server.
 
-    A series longer than ``max_series_rows`` is split into time buckets: the next time of
-    a bucket's last check is the first check of the server's next non-empty bucket."""
+    The next time of a bucket's last check is the first check of the server's next non-empty
+    bucket."""
     times = probes.select("server", "checked_at").distinct()
-    if not _split_series(times, max_series_rows):
-        nxt = times.withColumn("gap_end", F.lead("checked_at").over(Window.partitionBy("server").orderBy("checked_at")))
-    else:
-        rows = _bucketed(times, bucket_s)
-        firsts = rows.groupBy("server", "_b").agg(F.min("checked_at").alias("_first")).withColumn(
-            "_next_first", F.lead("_first").over(_buckets())
-        ).select("server", "_b", "_next_first")
-        in_bucket = F.lead("checked_at").over(Window.partitionBy("server", "_b").orderBy("checked_at"))
-        nxt = rows.join(firsts, ["server", "_b"], "left").withColumn(
-            "gap_end", F.coalesce(in_bucket, F.col("_next_first"))
-        )
+    rows = _bucketed(times, bucket_s)
+    firsts = rows.groupBy("server", "_b").agg(F.min("checked_at").alias("_first")).withColumn(
+        "_next_first", F.lead("_first").over(_buckets())
+    ).select("server", "_b", "_next_first")
+    in_bucket = F.lead("checked_at").over(Window.partitionBy("server", "_b").orderBy("checked_at"))
+    nxt = rows.join(firsts, ["server", "_b"], "left").withColumn(
+        "gap_end", F.coalesce(in_bucket, F.col("_next_first"))
+    )
     return nxt.where(F.col("gap_end") - F.col("checked_at") > gap_s).select(
         "server", F.col("checked_at").alias("gap_start"), "gap_end",
         (F.col("gap_end") - F.col("checked_at")).alias("seconds"),

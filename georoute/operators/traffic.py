@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from georoute.functions.addresses import subnet_text
+from georoute.functions.addresses import subnet_text, with_address_key
 from georoute.functions.time import utc_day, utc_hour
 
 
@@ -57,11 +57,16 @@ def member_traffic_split(assigned: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _per_network(matched: DataFrame) -> DataFrame:
+    """Requests per matched network and backend, so that countries are joined to few rows."""
+    return matched.groupBy("network", "backend").agg(F.count(F.lit(1)).alias("requests"))
+
+
 def requests_by_country(matched: DataFrame, networks: DataFrame) -> DataFrame:
     """Requests per client country (smallest iso3 of the matched network) and backend."""
     countries = networks.groupBy("network").agg(F.min("iso3").alias("iso3"))
-    with_country = matched.join(countries, "network", "left")
-    counts = with_country.groupBy("iso3", "backend").agg(F.count(F.lit(1)).alias("requests"))
+    counts = _per_network(matched).join(countries, "network", "left").groupBy("iso3", "backend").agg(
+        F.sum("requests").alias("requests"))
     total = counts.agg(F.sum("requests").alias("total"))
     return counts.crossJoin(F.broadcast(total)).select(
         "iso3", "backend", "requests", (F.col("requests") / F.col("total")).alias("share")
@@ -127,8 +132,9 @@ def approx_top_paths(requests: DataFrame, min_share: float = 0.01, tracked: int
     )
 
 
-def traffic_weighted_distance(matched: DataFrame, networks: DataFrame, assignment: DataFrame, distances: DataFrame) -> DataFrame:
-    """Mean distance from the client's country to the serving mirror's country per backend."""
+def country_demand(matched: DataFrame, networks: DataFrame, assignment: DataFrame, distances: DataFrame) -> DataFrame:
+    """``backend, origin, km, requests``: matched requests per backend and client country, with
+    the distance to the serving mirror's country, null where none is known."""
     origin = (
         networks.select("network", "iso3")
         .join(assignment.select("iso3", "backend_iso3"), "iso3")
@@ -136,12 +142,66 @@ def traffic_weighted_distance(matched: DataFrame, networks: DataFrame, assignmen
         .agg(F.min_by("backend_iso3", "iso3").alias("backend_iso3"), F.min("iso3").alias("origin"))
     )
     dist = distances.where(F.col("dist").isNotNull()).groupBy("iso_o", "iso_d").agg(F.min("dist").alias("km"))
-    hit = matched.where(F.col("network").isNotNull()).join(origin, "network", "left")
-    with_km = hit.join(
+    per_country = _per_network(matched.where(F.col("network").isNotNull())).join(origin, "network", "left").groupBy(
+        "backend", "origin", "backend_iso3").agg(F.sum("requests").alias("requests"))
+    return per_country.join(
         dist, (F.col("origin") == F.col("iso_o")) & (F.col("backend_iso3") == F.col("iso_d")), "left"
-    )
-    return with_km.groupBy("backend").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count("km").alias("measured"),
-        F.avg("km").alias("mean_km"),
-    )
+    ).select("backend", "origin", "km", "requests")
+
+
+def traffic_weighted_distance(demand: DataFrame) -> DataFrame:
+    """Mean distance from the client's country to the serving mirror's country per backend."""
+    measured = F.coalesce(F.sum(F.when(F.col("km").isNotNull(), F.col("requests"))), F.lit(0))
+    return demand.groupBy("backend").agg(
+        F.sum("requests").alias("requests"),
+        measured.alias("measured"),
+        F.when(measured > 0, F.sum(F.col("km") * F.col("requests")) / measured).alias("mean_km"),
+    )
+
+
+def mirror_bandwidth(served: DataFrame, responses: DataFrame) -> DataFrame:
+    """``server, hour, responses, failed, bytes, mean_bps``: what each server sent in the UTC
+    hour in which its responses ended. ``served`` has each request's server, ``responses`` one
+    row per request; responses without a request are left out."""
+    return served.select("request_id", "server").join(responses, "request_id").groupBy(
+        "server", utc_hour("ended_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("responses"), F.count_if(F.col("status") >= 500).alias("failed"),
+        F.coalesce(F.sum("bytes_sent"), F.lit(0)).alias("bytes"),
+    ).withColumn("mean_bps", F.col("bytes") * 8 / 3600)
+
+
+def outage_impact(served: DataFrame, outages: DataFrame) -> DataFrame:
+    """``server, down_at, up_at, requests, clients``: requests sent to each server during each of
+    its outages, and their distinct valid client addresses. An outage without end lasts on.
+
+    Outages and requests meet by server and day, so the requests of one server spread over
+    many tasks."""
+    day = 86_400
+    last = served.agg(F.max(F.unix_seconds("ts")).alias("last"))
+    end = F.coalesce("up_at", F.greatest("last", "down_at"))
+    days = F.sequence(F.floor(F.col("down_at") / day), F.floor(end / day))
+    spans = outages.crossJoin(F.broadcast(last)).select("server", "down_at", "up_at", F.explode(days).alias("day"))
+    at = F.unix_micros("ts")
+    during = (at >= F.col("down_at") * 1_000_000) & (F.col("up_at").isNull() | (at < F.col("up_at") * 1_000_000))
+    sent = served.select("server", "ts", "client", F.floor(F.unix_seconds("ts") / day).alias("day"))
+    hits = with_address_key(sent.join(spans, ["server", "day"]).where(during).select("server", "down_at", "client"), "client")
+    counts = hits.groupBy("server", "down_at").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("family", "bits").alias("clients"))
+    return outages.join(counts, ["server", "down_at"], "left").select(
+        "server", "down_at", "up_at", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("requests", "clients")))
+
+
+def backend_capacity_share(routed: DataFrame, members: DataFrame) -> DataFrame:
+    """``backend, requests, request_share, weight, weight_share, load_ratio`` per pool: its part
+    of all requests against its part of all member weight. Above 1, a pool gets more requests
+    than its weight suggests."""
+    counts = routed.groupBy("pool").agg(F.count(F.lit(1)).alias("requests"))
+    pools = members.groupBy("pool").agg(F.sum("weight").alias("weight")).join(counts, "pool", "left").fillna(0, ["requests"])
+    # One row per pool, so a window over all of them is small.
+    everything = Window.partitionBy()
+    all_requests = F.sum("requests").over(everything)
+    return pools.select(
+        F.col("pool").alias("backend"), "requests",
+        F.when(all_requests > 0, F.col("requests") / all_requests).alias("request_share"),
+        "weight", (F.col("weight") / F.sum("weight").over(everything)).alias("weight_share"),
+    ).withColumn("load_ratio", F.col("request_share") / F.col("weight_share"))

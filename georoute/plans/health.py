@@ -29,6 +29,11 @@ def cached_reading_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return hl.reading_as_of(inputs.distinct_probes(spark, data_dir), CFG)
 
 
+def stale_serving_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each server's failed checks were answered from the cache."""
+    return hl.stale_serving_time(inputs.distinct_probes(spark, data_dir), CFG)
+
+
 def origin_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = inputs.distinct_probes(spark, data_dir)
     return hl.origin_lag(hl.freshness_verdicts(probes, CFG), probes, CFG)

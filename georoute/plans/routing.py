@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georoute.config import HealthConfig
+from georoute.config import DEFAULT_SITES, HealthConfig
 from georoute.functions.addresses import parse_address
 from georoute.functions.time import utc_day
 from georoute.operators import health as hl
 from georoute.operators import routing as rt
 from georoute.operators import traffic as tr
+from georoute.operators.assignment import site_gains
 from georoute.operators.lookup import longest_prefix_join as lpm
 from georoute.plans import discovery, inputs
 from georoute.session import fresh_dir
@@ -169,8 +170,8 @@ def approx_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.approx_top_paths(inputs.distinct_requests(spark, data_dir))
 
 
-def traffic_weighted_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.traffic_weighted_distance(
+def _country_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.country_demand(
         matched_requests(spark, data_dir),
         inputs.networks(spark, data_dir),
         inputs.assignment(spark, data_dir),
@@ -178,4 +179,32 @@ def traffic_weighted_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def traffic_weighted_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.traffic_weighted_distance(_country_demand(spark, data_dir))
+
+
+def next_mirror_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a mirror in each further country would take over and save."""
+    return site_gains(
+        _country_demand(spark, data_dir), tables.scan_country_codes(spark, data_dir),
+        tables.scan_country_distances(spark, data_dir), DEFAULT_SITES)
+
+
+def mirror_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and failures per mirror server and hour."""
+    return tr.mirror_bandwidth(routed_log(spark, data_dir), inputs.distinct_responses(spark, data_dir))
+
+
+def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and clients sent to each server while it was down."""
+    from georoute.plans.health import mirror_outage_intervals
+
+    return tr.outage_impact(
+        route_request_log(spark, data_dir), mirror_outage_intervals(spark, data_dir).select("server", "down_at", "up_at"))
+
+
+def backend_capacity_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.backend_capacity_share(route_requests(spark, data_dir), discovery.members(spark, data_dir))
+
+
 HEALTH = HealthConfig()

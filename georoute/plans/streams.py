@@ -18,6 +18,7 @@ from georoute.operators.routing import client_address
 from georoute.session import fresh_dir
 from georoute.sources import tables
 from georoute.streaming import fetch_log as fl
+from georoute.streaming import outcomes as oc
 from georoute.streaming import probes as pr
 from georoute.streaming import requests as rq
 from georoute.streaming.common import file_stream, read_batches
@@ -38,6 +39,14 @@ def probe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_stream(spark, tables.table_path(data_dir, "timestamp_probes"), tables.PROBES_SCHEMA, 1)
 
 
+def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its response, matched as both logs arrive."""
+    base = fresh_dir(spark, "request-outcomes")
+    responses = file_stream(spark, tables.table_path(data_dir, "http_responses"), tables.RESPONSES_SCHEMA, 1)
+    oc.match_responses(request_stream(spark, data_dir), responses, f"{base}/states", f"{base}/checkpoint")
+    return oc.request_outcomes(spark, f"{base}/states")
+
+
 def ingest_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the request log into a clean request table (and a quarantine table)."""
     base = fresh_dir(spark, "request-ingest")

@@ -51,10 +51,11 @@ def idempotent_batches(output: str, build: Callable[[DataFrame], DataFrame]) ->
     return handle
 
 
-def read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """All rows written by :func:`idempotent_batches`, without the batch column."""
+def read_batches(spark: SparkSession, output: str, schema: str, numbered: bool = False) -> DataFrame:
+    """All rows written by :func:`idempotent_batches`, with their ``batch_id`` if ``numbered``."""
     try:
-        return spark.read.parquet(output).drop("batch_id")
+        rows = spark.read.parquet(output)
+        return rows if numbered else rows.drop("batch_id")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":  # no batch has produced output yet
             raise

@@ -53,7 +53,7 @@ def test_debounce_example(spark, bucket_s):
         [(i, "m1", 100 * i, h) for i, h in enumerate(pattern)],
         "probe_id long, server string, checked_at long, healthy boolean",
     )
-    got = [r.up for r in hl.health_timeline(df, bucket_s=bucket_s, max_series_rows=0).orderBy("checked_at").collect()]
+    got = [r.up for r in hl.health_timeline(df, bucket_s=bucket_s).orderBy("checked_at").collect()]
     assert got == [True, True, True, True, True, False, False, True]
 
 
@@ -64,11 +64,11 @@ def test_small_buckets_agree(spark, sf_mid, odd_dir, bucket_s):
     for d in (sf_mid, odd_dir):
         verdicts = health.probe_freshness_verdicts(spark, d)
         want, _ = replay(verdicts.collect())
-        timeline = hl.health_timeline(verdicts, bucket_s=bucket_s, max_series_rows=0)
+        timeline = hl.health_timeline(verdicts, bucket_s=bucket_s)
         assert {r.probe_id: r.up for r in timeline.collect()} == want
         whole = hl.health_timeline(verdicts)
         for op in (hl.outage_intervals, hl.availability):
-            assert sorted(map(tuple, op(timeline, bucket_s=bucket_s, max_series_rows=0).collect()), key=str) == sorted(
+            assert sorted(map(tuple, op(timeline, bucket_s=bucket_s).collect()), key=str) == sorted(
                 map(tuple, op(whole).collect()), key=str
             )
 
@@ -120,5 +120,5 @@ def test_gaps_split_series(spark, sf_mid, odd_dir, bucket_s):
     from georoute.plans import inputs
 
     for d in (sf_mid, odd_dir):
-        gaps = hl.probe_gaps(inputs.distinct_probes(spark, d), 1_800, bucket_s=bucket_s, max_series_rows=0)
+        gaps = hl.probe_gaps(inputs.distinct_probes(spark, d), 1_800, bucket_s=bucket_s)
         assert_same_rows(gaps, d, sql("probe_gaps"))
