@@ -1,109 +1,78 @@
 """Probe streams: verdicts as probes arrive, debounced health per server, the cached
 reading each failed fetch would be served, and a server health table merged in place.
 
-Stateful jobs key their state by server. Rows reach a server's state unordered and in
-several micro-batches, so they wait in the state until the event-time watermark
-(largest checked_at seen less an allowance) has passed them, and are then applied in
-(checked_at, probe_id) order. An event-time timeout wakes servers that get no new rows.
+Health and cached readings depend on the order of the checks, but rows arrive out of order.
+Each batch therefore holds back the rows that others may still precede, in a table, and applies
+the batch operators to those that are due. Between batches only a few rows per server are
+carried over. Neither waiting nor due rows of a server have to fit into one task.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from georoute.config import HealthConfig
 from georoute.operators import health as hl
-from georoute.streaming.common import run_available
-
-# The state functions run in Python workers that need not have this package installed:
-# pickling this module's functions by value ships them with the plan.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from georoute.session import ensure_checkpoint_dir
+from georoute.streaming.common import batch_folder, run_available
 
 TIMELINE_SCHEMA = "probe_id BIGINT, server STRING, checked_at BIGINT, healthy BOOLEAN, up BOOLEAN"
 READING_SCHEMA = "probe_id BIGINT, server STRING, checked_at BIGINT, read_at BIGINT, body STRING"
-_STATE_SCHEMA = "doc STRING"
-
 
-def with_event_time(probes: DataFrame, allowance_s: int) -> DataFrame:
-    return probes.withColumn("event_time", F.timestamp_seconds("checked_at")).withWatermark(
-        "event_time", f"{allowance_s} seconds"
-    )
 
-
-def _load(state: GroupState, empty: dict) -> dict:
-    return json.loads(state.get[0]) if state.exists else dict(empty)
-
-
-def _merge_pending(doc: dict, rows: list[dict]) -> None:
-    """Add new rows to the pending list, dropping copies and rows at or before the last
-    applied position."""
-    last = tuple(doc["last"]) if doc["last"] else None
-    seen = {r["probe_id"] for r in doc["pending"]}
-    for r in rows:
-        if r["probe_id"] in seen or (last is not None and (r["checked_at"], r["probe_id"]) <= last):
-            continue
-        seen.add(r["probe_id"])
-        doc["pending"].append(r)
-
-
-def _ready(doc: dict, watermark_s: float) -> list[dict]:
-    """Pending rows the watermark has passed, in (checked_at, probe_id) order; the rest
-    stay pending."""
-    ready = [r for r in doc["pending"] if r["checked_at"] < watermark_s]
-    doc["pending"] = [r for r in doc["pending"] if r["checked_at"] >= watermark_s]
-    ready.sort(key=lambda r: (r["checked_at"], r["probe_id"]))
-    return ready
-
-
-def _save(state: GroupState, doc: dict) -> None:
-    state.update((json.dumps(doc),))
-    if doc["pending"]:
-        state.setTimeoutTimestamp(min(r["checked_at"] for r in doc["pending"]) * 1000)
-
-
-def _rows(frames: Iterator[pd.DataFrame], cols: list[str]) -> list[dict]:
-    out: list[dict] = []
-    for pdf in frames:
-        for rec in pdf[cols].to_dict("records"):
-            out.append({k: (None if pd.isna(v) else (int(v) if k in ("probe_id", "checked_at", "ret") else v))
-                        for k, v in rec.items()})
-    return out
-
-
-def health_state_fn(fall: int, rise: int):
-    """State function of the debounce: up after ``rise`` passes in a row, down after
-    ``fall`` failures in a row, starting up."""
-
-    def apply(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        doc = _load(state, {"up": True, "fails": 0, "passes": 0, "last": None, "pending": []})
-        _merge_pending(doc, _rows(frames, ["probe_id", "checked_at", "healthy"]))
-        out = []
-        for r in _ready(doc, state.getCurrentWatermarkMs() / 1000.0):
-            if r["healthy"]:
-                doc["passes"] += 1
-                doc["fails"] = 0
-                if not doc["up"] and doc["passes"] >= rise:
-                    doc["up"] = True
-            else:
-                doc["fails"] += 1
-                doc["passes"] = 0
-                if doc["up"] and doc["fails"] >= fall:
-                    doc["up"] = False
-            doc["last"] = [r["checked_at"], r["probe_id"]]
-            out.append((r["probe_id"], key[0], r["checked_at"], bool(r["healthy"]), doc["up"]))
-        _save(state, doc)
-        if out:
-            yield pd.DataFrame(out, columns=["probe_id", "server", "checked_at", "healthy", "up"])
-
-    return apply
+def apply_in_order(
+    checks: DataFrame,
+    output: str,
+    checkpoint: str,
+    allowance_s: int,
+    settle: Callable[[DataFrame], DataFrame],
+    carry: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Append the results of ``settle`` to ``output``, one folder per batch, for each check once
+    no earlier one can arrive: when a check ``allowance_s`` later has been seen. Rows that trail
+    by more are dropped, and so are copies.
+
+    ``settle`` gets due checks after the carried ones and returns a row for some of them;
+    ``carry`` gets the same checks and those rows, and returns the checks that later ones depend
+    on. Waiting and carried checks lie in two folders that take turns, so a batch that is
+    replayed after a failure finds what it read the first time.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
+        before, after = (f"{checkpoint}/held/{(batch_id + i) % 2}" for i in (1, 0))
+        rows, done = batch, None
+        if batch_id:
+            done = spark.read.parquet(f"{before}/done").first()[0]
+            new = batch if done is None else batch.where(F.col("checked_at") >= done)
+            rows = spark.read.parquet(f"{before}/checks").unionByName(new)
+        rows = rows.dropDuplicates(["server", "probe_id", "checked_at"]).checkpoint()
+        latest = rows.agg(F.max("checked_at")).first()[0]
+        due_before = done if latest is None else max(latest - allowance_s, latest - allowance_s if done is None else done)
+        due = rows.where(F.lit(False) if due_before is None else F.col("checked_at") < due_before)
+        settled = settle(due).checkpoint()
+        fresh = settled if done is None else settled.where(F.col("checked_at") >= done)
+        fresh.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        waiting = rows.where(F.lit(True) if due_before is None else F.col("checked_at") >= due_before)
+        waiting.unionByName(carry(due, settled)).write.mode("overwrite").parquet(f"{after}/checks")
+        spark.createDataFrame([(due_before,)], "done BIGINT").write.mode("overwrite").parquet(f"{after}/done")
+
+    run_available(checks.writeStream.foreachBatch(handle), f"{checkpoint}/stream")
+
+
+def carried_health(timeline: DataFrame, run: int) -> DataFrame:
+    """The checks from which a server's state goes on: its last ones, as far as a run of ``run``
+    equal verdicts reaches back, after a made-up run that puts it into the state it had."""
+    newest = Window.partitionBy("server").orderBy(F.desc("checked_at"), F.desc("probe_id"))
+    last = timeline.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= max(run - 1, 1))
+    start = last.groupBy("server").agg(F.min("checked_at").alias("first"), F.max_by("up", -F.col("_n")).alias("up"))
+    state = start.select(
+        F.explode(F.sequence(F.lit(-run).cast("bigint"), F.lit(-1).cast("bigint"))).alias("probe_id"), "server",
+        (F.col("first") - 1).alias("checked_at"), F.col("up").alias("healthy"))
+    return state.unionByName(last.select(state.columns))
 
 
 def mirror_health_stream(
@@ -111,42 +80,12 @@ def mirror_health_stream(
 ) -> None:
     """Keep each server's debounced state as probes arrive and append the state after
     every check to ``output``."""
-    verdicts = hl.freshness_verdicts(probes, cfg)
-    timed = with_event_time(verdicts, allowance_s)
-    states = timed.groupBy("server").applyInPandasWithState(
-        health_state_fn(cfg.fall, cfg.rise), TIMELINE_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout,
+    verdicts = hl.freshness_verdicts(probes, cfg).select("probe_id", "server", "checked_at", "healthy")
+    apply_in_order(
+        verdicts, output, checkpoint, allowance_s,
+        lambda due: hl.health_timeline(due, fall=cfg.fall, rise=cfg.rise),
+        lambda due, timeline: carried_health(timeline, max(cfg.fall, cfg.rise)),
     )
-    run_available(states.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
-
-
-def reading_state_fn(origin_server: str, origin_ttl_s: int, mirror_ttl_s: int):
-    """State function of the reading cache: the last successful fetch, served to failed
-    fetches while younger than the server's lifetime; never renewed by a hit."""
-
-    def apply(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ttl_s = origin_ttl_s if key[0] == origin_server else mirror_ttl_s
-        doc = _load(state, {"reading": None, "last": None, "pending": []})
-        _merge_pending(doc, _rows(frames, ["probe_id", "checked_at", "ret", "body"]))
-        watermark = state.getCurrentWatermarkMs() / 1000.0
-        ready = _ready(doc, watermark)
-        ready.sort(key=lambda r: (r["checked_at"], 0 if r["ret"] == 0 else 1, r["probe_id"]))
-        out = []
-        for r in ready:
-            if r["ret"] == 0:
-                doc["reading"] = [r["checked_at"], r["body"]]
-            else:
-                hit = doc["reading"] is not None and r["checked_at"] - doc["reading"][0] < ttl_s
-                read_at, body = doc["reading"] if hit else (None, None)
-                out.append((r["probe_id"], key[0], r["checked_at"], read_at, body))
-            doc["last"] = [r["checked_at"], r["probe_id"]]
-        if doc["reading"] is not None and doc["reading"][0] + ttl_s < watermark and not doc["pending"]:
-            doc["reading"] = None
-        _save(state, doc)
-        if out:
-            yield pd.DataFrame(out, columns=["probe_id", "server", "checked_at", "read_at", "body"])
-
-    return apply
 
 
 def latest_reading_stream(
@@ -154,11 +93,13 @@ def latest_reading_stream(
 ) -> None:
     """Track each server's last good reading as probes arrive and append, for each failed
     fetch, the reading still served (nulls when expired)."""
-    timed = with_event_time(probes.select("probe_id", "server", "checked_at", "ret", "body"), allowance_s)
-    served = timed.groupBy("server").applyInPandasWithState(
-        reading_state_fn(cfg.origin_server, cfg.origin_ttl_s, cfg.mirror_ttl_s), READING_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    run_available(served.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    checks = probes.select("probe_id", "server", "checked_at", "ret", "body")
+
+    def last_readings(due: DataFrame, served: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*checks.columns), F.struct("checked_at", "probe_id"))
+        return due.where("ret = 0").groupBy("server").agg(newest.alias("last")).select("last.*")
+
+    apply_in_order(checks, output, checkpoint, allowance_s, lambda due: hl.reading_as_of(due, cfg), last_readings)
 
 
 def verdict_stream(probes: DataFrame, output: str, checkpoint: str, cfg: HealthConfig = HealthConfig()) -> None:
