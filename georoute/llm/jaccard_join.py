@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from georoute.llm.components import connected_components, shorten
+from georoute.llm.components import connected_components, packed, shorten
 from georoute.llm.words import NON_SPACE, hash_words, mix, row_slices, shingles
 from georoute.session import ensure_checkpoint_dir
 
@@ -195,7 +195,7 @@ def _within_bound(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataF
 
 def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` (of ``na, nb`` n-grams) that are similar enough."""
-    pairs = _within_bound(pairs, fragments, percent).checkpoint()
+    pairs = packed(_within_bound(pairs, fragments, percent))
     fragments = _only(fragments, pairs).dropDuplicates(["set_id", "fragment"])
     left = fragments.select(F.col("set_id").alias("a"), "fragment", F.col("grams").alias("ga"))
     right = fragments.select(F.col("set_id").alias("b"), "fragment", F.col("grams").alias("gb"))
@@ -251,7 +251,7 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT)
 
     links = spark.createDataFrame([], "a bigint, b bigint")
     later, compared, bound = meeting.withColumn("component", F.col("set_id")), 0, meeting.count()
-    while left := (split := _split_ngrams(later).checkpoint()).agg(F.sum("pairs")).first()[0]:
+    while left := (split := packed(_split_ngrams(later))).agg(F.sum("pairs")).first()[0]:
         until = GROWTH * compared + 1 if left > bound else None
         chosen = F.col("leads") if until is None else F.col("leads") & (F.col("place") <= until)
         leaders = later.filter(chosen).join(split.select("gram"), "gram").select(
@@ -260,8 +260,8 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT)
         pairs = (leaders.join(later.withColumnsRenamed({"set_id": "b", "n": "nb"}), "gram")
                  .filter((F.col("place") > F.col("pa")) & (F.col("ca") != F.col("component"))
                          & (F.least("na", "nb", "ra", "rest") * (100 + percent) >= (F.col("na") + F.col("nb")) * percent))
-                 .select("a", "b", "na", "nb").distinct().checkpoint())
-        links = links.union(_links(pairs, fragments, percent))
+                 .select("a", "b", "na", "nb").distinct())
+        links = links.union(_links(packed(pairs), fragments, percent))
         if until is None:
             break
         links, compared = shorten(links, 2), until
