@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from georoute.llm.rows import named, without
 from georoute.llm.words import ALPHANUMERIC, hash_words, row_slices
 from georoute.session import ensure_checkpoint_dir
 
@@ -203,8 +204,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns. Rows without an id
     cannot be named by the result and stay."""
-    marked = benchmark_matches(docs, benchmark).filter("contaminated").select("doc_id")
-    return docs.join(marked, "doc_id", "left_anti")
+    marked = benchmark_matches(named(docs), benchmark).filter("contaminated")
+    return without(docs, marked.select("doc_id.*"))
 
 
 def match_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from __future__ import annotations
 import hashlib
 import os
 import pickle
+import string
 import tempfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Text bytes that one task's trie may hold before it spills.
@@ -218,9 +219,15 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", trie_bytes: int =
 
 
 def drop_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """One document of each group of equal texts, with all its columns."""
-    copies = exact_duplicates(docs, keep).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One document of each group of equal texts, with all its columns: the one with the kept
+    id, and of rows that repeat it, one."""
+    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    owners = text_classes(docs, keep).select(F.col("owner").alias("_owner"), F.lower(F.hex("digest")).alias("_owned"))
+    named = docs.withColumn("_digest", F.sha2(lowered, 256))
+    kept = named.join(owners, (F.col("_digest") == F.col("_owned")) & F.col("doc_id").eqNullSafe(F.col("_owner")), "left_semi")
+    # The join has dealt the rows by id and digest already.
+    copy = F.row_number().over(Window.partitionBy("_digest", "doc_id").orderBy("_digest"))
+    return kept.withColumn("_copy", copy).filter("_copy = 1").drop("_digest", "_copy")
 
 
 def find_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

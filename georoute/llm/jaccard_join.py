@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from georoute.llm.components import connected_components, packed, shorten
+from georoute.llm.rows import without
 from georoute.llm.words import NON_SPACE, hash_words, mix, row_slices, shingles
 from georoute.session import ensure_checkpoint_dir
 
@@ -83,14 +84,16 @@ def repeated_ngrams(docs: DataFrame, ngram: int) -> DataFrame:
 
 
 def _set_table(docs: DataFrame, ngram: int) -> DataFrame:
-    """``doc_id, set_id, n_shingles`` of every document; the id of an empty set is null."""
+    """``doc_id, digest, set_id, n_shingles`` of every document; the id of an empty set is null."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets in _sets(batches, ngram):
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array([_identity(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array(map(len, sets), pa.int64())], ["doc_id", "set_id", "n_shingles"])
+                [rows.column("doc_id"), rows.column("digest"),
+                 pa.array([_identity(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array(map(len, sets), pa.int64())], ["doc_id", "digest", "set_id", "n_shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(name, "doc_id bigint, set_id bigint, n_shingles bigint")
+    return docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(
+        name, "doc_id bigint, digest bigint, set_id bigint, n_shingles bigint")
 
 
 def _leading_ngrams(docs: DataFrame, ngram: int, percent: int, order) -> DataFrame:
@@ -218,7 +221,7 @@ def _split_ngrams(sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, set_id``.
+    """One row per document: ``doc_id, n_shingles, component_id, set_id, digest`` (of the text).
 
     A document's set holds its distinct ``ngram``-word shingles (a shorter text is one
     shingle) over words between white space, with A-Z as a-z. Documents link when
@@ -275,14 +278,17 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT)
     smallest = least.groupBy("component").agg(F.min("least").alias("component_id"))
     named = least.join(smallest, "component").select("set_id", "component_id")
     return rows.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"), "set_id")
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"), "set_id", "digest")
 
 
 def drop_near_copies(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, with all its
-    columns. Rows without an id stay."""
-    copies = near_duplicates(docs, ngram, percent).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    columns; of several texts with that id, one. Rows without an id stay, texts without words
+    too."""
+    found = near_duplicates(docs, ngram, percent).filter("set_id is not null and doc_id is not null")
+    first = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "digest")).alias("first"))
+    copies = found.join(first, "component_id").filter(F.struct("doc_id", "digest") != F.col("first"))
+    return without(docs, copies)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from georoute.llm.rows import named, without
 from georoute.llm.words import Words, _alphabet, hash_words, row_slices, text_bytes, word_spans
 
 #: Training texts per language and characters taken of each.
@@ -245,8 +246,9 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 def drop_unidentified(docs: DataFrame, least: float = 0.35) -> DataFrame:
     """The documents with a language: texts without letters go, and those in which no
     language reaches the ``least`` share. Rows without an id stay."""
-    lost = identify_languages(docs).filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
-    return docs.join(lost.select("doc_id"), "doc_id", "left_anti")
+    found = predict(named(docs), fit(docs.filter(~held_out())))
+    lost = found.filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
+    return without(docs, lost.select("doc_id.*"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
