@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from georoute.functions.addresses import valid_ipv4, valid_ipv6
 from georoute.functions.text import dns_name
+from georoute.session import ensure_checkpoint_dir
 
 MAX_ALIAS_DEPTH = 16
 
@@ -66,70 +67,50 @@ def aliases(dns: DataFrame) -> DataFrame:
 
 
 def cname_chains(dns: DataFrame, max_depth: int = MAX_ALIAS_DEPTH) -> DataFrame:
-    """Every alias chain followed step by step: the target reached at each depth. A chain
-    stops after a name without alias, at the first repeated name (is_cycle), or at
-    ``max_depth``."""
-    spark = dns.sparkSession
-    return spark.sql(
-        """
-        WITH RECURSIVE chain(name, target, depth, visited, is_cycle) AS (
-          SELECT name, target, 1, array(name), name = target FROM {alias}
-          UNION ALL
-          SELECT c.name, a.target, c.depth + 1, array_append(c.visited, c.target),
-                 array_contains(array_append(c.visited, c.target), a.target)
-          FROM chain c JOIN {alias} a ON c.target = a.name
-          WHERE NOT c.is_cycle AND c.depth < {max_depth}
-        )
-        SELECT name, target, CAST(depth AS INT) AS depth, is_cycle FROM chain
-        """,
-        alias=aliases(dns),
-        max_depth=max_depth,
-    )
-
-
-def resolved_addresses(dns: DataFrame, max_depth: int = MAX_ALIAS_DEPTH) -> DataFrame:
-    """(name, ipv4, ipv6) with host-name answers resolved through the named host's own
-    answers: candidates by descending seq, the first that yields an address wins; at most
-    ``max_depth`` steps and never around a loop."""
-    spark = dns.sparkSession
+    """``name, target, depth, is_cycle``: every alias chain followed step by step. A chain
+    stops after a name without alias, at the first repeated name (``is_cycle``), or at
+    ``max_depth``.
+
+    Every name keeps one row with the path so far; each step joins the alias of its end."""
+    ensure_checkpoint_dir(dns.sparkSession)
+    alias = aliases(dns).checkpoint()
+    following = alias.select(F.col("name").alias("_end"), F.col("target").alias("_next"))
+    closed = F.size(F.array_distinct("path")) < F.size("path")
+    chains = alias.select("name", F.array("name", "target").alias("path"))
+    for _ in range(max_depth - 1):
+        end = F.when(~closed, F.element_at("path", -1))
+        chains = chains.join(following, end == F.col("_end"), "left").select(
+            "name", F.when(F.col("_next").isNull(), F.col("path")).otherwise(F.array_append("path", F.col("_next"))).alias("path"))
+    return chains.select("name", "path", F.posexplode("path").alias("depth", "target")).where("depth > 0").select(
+        "name", "target", "depth", (F.array_position("path", F.col("target")) <= F.col("depth")).alias("is_cycle"))
+
+
+def resolved_addresses(dns: DataFrame, names: DataFrame, max_depth: int = MAX_ALIAS_DEPTH) -> DataFrame:
+    """(name, ipv4, ipv6) of the given ``names``, with host-name answers resolved through the
+    named host's own answers: candidates by descending seq, the first that yields an address
+    wins; at most ``max_depth`` steps and never around a loop."""
+    ensure_checkpoint_dir(dns.sparkSession)
+    is_address = F.when(F.col("qtype") == "A", valid_ipv4("answer")).otherwise(valid_ipv6("answer"))
     answers = dns.where(F.col("qtype").isin("A", "AAAA")).select(
-        dns_name("name").alias("name"),
-        F.when(F.col("qtype") == "A", 4).otherwise(6).alias("family"),
-        "seq",
-        "answer",
-        F.when(F.col("qtype") == "A", valid_ipv4("answer"))
-        .otherwise(valid_ipv6("answer"))
-        .alias("is_address"),
-    )
-    resolved = spark.sql(
-        """
-        WITH RECURSIVE walk(start, family, hop, path, visited, address, depth) AS (
-          SELECT name, family,
-                 CASE WHEN is_address THEN NULL ELSE lower(regexp_replace(answer, '\\\\.$', '')) END,
-                 array(-seq), array(name),
-                 CASE WHEN is_address THEN answer END,
-                 0
-          FROM {answers}
-          UNION ALL
-          SELECT w.start, w.family,
-                 CASE WHEN a.is_address THEN NULL ELSE lower(regexp_replace(a.answer, '\\\\.$', '')) END,
-                 array_append(w.path, -a.seq),
-                 array_append(w.visited, a.name),
-                 CASE WHEN a.is_address THEN a.answer END,
-                 w.depth + 1
-          FROM walk w JOIN {answers} a
-            ON a.family = w.family AND a.name = w.hop
-          WHERE w.address IS NULL AND w.depth < {max_depth}
-            AND NOT array_contains(w.visited, a.name)
-        )
-        SELECT start AS name, family, min_by(address, path) AS address
-        FROM walk WHERE address IS NOT NULL
-        GROUP BY start, family
-        """,
-        answers=answers,
-        max_depth=max_depth,
-    )
-    return resolved.groupBy("name").agg(
-        F.max(F.when(F.col("family") == 4, F.col("address"))).alias("ipv4"),
-        F.max(F.when(F.col("family") == 6, F.col("address"))).alias("ipv6"),
-    )
+        dns_name("name").alias("_name"), F.when(F.col("qtype") == "A", 4).otherwise(6).alias("_family"), (-F.col("seq")).alias("_rank"),
+        F.when(is_address, F.col("answer")).alias("_address"), F.when(~is_address, dns_name("answer")).alias("_hop"),
+    ).checkpoint()
+    walks = names.select("name").distinct().join(answers, F.col("name") == F.col("_name")).select(
+        "name", F.col("_family").alias("family"), F.array("_rank").alias("ranks"), F.array("name").alias("visited"),
+        F.col("_address").alias("address"), F.col("_hop").alias("hop"))
+    for _ in range(max_depth):
+        # A walk that has its address has no next host and passes through unchanged.
+        onward = walks.join(answers, (F.col("hop") == F.col("_name")) & (F.col("family") == F.col("_family")), "left").where(
+            F.col("address").isNotNull() | (F.col("_name").isNotNull() & ~F.array_contains("visited", F.col("_name"))))
+        arrived = F.col("address").isNotNull()
+        walks = onward.select(
+            "name", "family",
+            F.when(arrived, F.col("ranks")).otherwise(F.array_append("ranks", F.col("_rank"))).alias("ranks"),
+            F.when(arrived, F.col("visited")).otherwise(F.array_append("visited", F.col("_name"))).alias("visited"),
+            F.coalesce("address", "_address").alias("address"), F.col("_hop").alias("hop"))
+
+    def first(family: int) -> Column:
+        found = (F.col("family") == family) & F.col("address").isNotNull()
+        return F.min_by(F.when(found, F.col("address")), F.when(found, F.col("ranks")))
+
+    return walks.groupBy("name").agg(first(4).alias("ipv4"), first(6).alias("ipv6"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georoute.config import DEFAULT_CODE_RENAMES, DEFAULT_SKIP_CODES, PoolConfig
+from georoute.functions.text import dns_name
 from georoute.operators import mirrors, pools
 from georoute.session import fresh_dir
 from georoute.sources import files, tables
@@ -55,7 +56,9 @@ def cname_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_alias_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Endpoints whose host-name answers are resolved through the named hosts."""
-    return mirrors.mirror_endpoints(_codes(spark, data_dir), mirrors.resolved_addresses(_dns(spark, data_dir)))
+    codes = _codes(spark, data_dir)
+    hosts = codes.select(dns_name("host").alias("name"))
+    return mirrors.mirror_endpoints(codes, mirrors.resolved_addresses(_dns(spark, data_dir), hosts))
 
 
 def write_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,27 @@ def test_cname_chains(spark, sf_mid, odd_dir):
         assert got == want
 
 
+def test_alias_endpoints(spark, sf_mid, odd_dir):
+    for d in (sf_mid, odd_dir):
+        answers: dict[tuple, list] = {}
+        for r in rows(d, "dns_records"):
+            if r["qtype"] in ("A", "AAAA") and r["name"] is not None and r["seq"] is not None and r["answer"] is not None:
+                answers.setdefault((norm(r["name"]), r["qtype"]), []).append((-r["seq"], r["answer"]))
+
+        def resolve(name, qtype, visited):
+            for _, answer in sorted(answers.get((name, qtype), [])):
+                if (valid4 if qtype == "A" else valid6)(answer):
+                    return answer
+                target = norm(answer)
+                found = None if target in visited else resolve(target, qtype, visited | {target})
+                if found:
+                    return found
+            return None
+
+        want = {(c, *(resolve(norm(h), q, {norm(h)}) for q in ("A", "AAAA"))) for h, c in codes(d).items()}
+        assert {tuple(r) for r in discovery.resolve_alias_endpoints(spark, d).select("code", "ipv4", "ipv6").collect()} == want
+
+
 def test_weight_ranges_tile(spark, sf_mid, odd_dir):
     for d in (sf_mid, odd_dir):
         by_pool: dict[str, list] = {}
