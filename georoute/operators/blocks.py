@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georoute.functions.addresses import with_network_key
+from georoute.session import ensure_checkpoint_dir
 
 
 def locate_blocks(blocks: DataFrame, locations: DataFrame) -> DataFrame:
@@ -185,7 +186,8 @@ def backend_address_space(prefix_rows: DataFrame) -> DataFrame:
     length-probe equi-join the request lookup uses.
     """
     keyed = keyed_networks(prefix_rows)
-    owners = keyed.groupBy("family", "plen", "prefix").agg(F.min("backend").alias("backend"))
+    ensure_checkpoint_dir(prefix_rows.sparkSession)
+    owners = keyed.groupBy("family", "plen", "prefix").agg(F.min("backend").alias("backend")).checkpoint()
     lengths = owners.select("family", "plen").distinct()
     probes = ancestor_probes(owners, lengths, strict=True)
     parents = owners.select(

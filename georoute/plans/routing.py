@@ -15,12 +15,10 @@ from georoute.operators import traffic as tr
 from georoute.operators.assignment import site_gains
 from georoute.operators.lookup import longest_prefix_join as lpm
 from georoute.plans import discovery, inputs
-from georoute.session import fresh_dir
+from georoute.session import ensure_checkpoint_dir, fresh_dir
 from georoute.sources import tables
 
 HOT_CLIENTS = 20
-#: Tasks that share the rows of one date.
-DATE_FILES = 8
 TOP_NETWORKS = 10
 
 
@@ -59,10 +57,10 @@ def route_forwarded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_request_log(spark: SparkSession, data_dir: str, use_forwarded: bool = False) -> DataFrame:
     """Whole routing job: every distinct request routed and written as a table partitioned
-    by UTC date. Each date is written by several tasks that hold no other."""
+    by UTC date. Spark deals the rows by date and splits dates that are too large for one task."""
     out = fresh_dir(spark, "routed-requests")
     dated = routed_log(spark, data_dir, use_forwarded).withColumn("date", utc_day("ts"))
-    dated.repartition("date", F.pmod("request_id", F.lit(DATE_FILES))).write.partitionBy("date").parquet(out)
+    dated.hint("rebalance", "date").write.partitionBy("date").parquet(out)
     return spark.read.parquet(out).drop("date")
 
 
@@ -139,7 +137,10 @@ def failover_route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     routed = rt.route_pools(matched_requests(spark, data_dir), pool_names(spark, data_dir))
     outages = hl.outage_intervals(mirror_health_timeline(spark, data_dir))
     key = F.coalesce(F.col("backend"), F.col("pool"))
-    picked = rt.failover_assignment(routed.select("request_id", "pool", "ts", "backend"), members, outages, key)
+    ensure_checkpoint_dir(spark)
+    # Read three times: for the hours it spans, its latest time and the placement.
+    stored = routed.select("request_id", "pool", "ts", "backend").checkpoint()
+    picked = rt.failover_assignment(stored, members, outages, key)
     return picked.select("request_id", "pool", "server")
 
 
