@@ -3,7 +3,6 @@ that process what is available and stop, and idempotent per-batch outputs."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -14,14 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 def file_stream(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream with a declared schema (never inferred).
 
-    ``path`` is a table folder that receives new files, or a single local Parquet file,
-    which is streamed from its folder through a file-name filter.
+    ``path`` is a table folder that receives new files, or a single Parquet file, which is
+    streamed from its folder through a file-name filter.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        folder, name = os.path.split(path)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
