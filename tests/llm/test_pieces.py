@@ -2,14 +2,13 @@
 
 import os
 import random
-import re
 from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
 
-from georoute.llm.pieces import MODEL, decode, encode, encode_text, encoder
+from georoute.llm.pieces import MODEL, decode, encode, encoder
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +28,9 @@ def some_texts(n):
 def test_without_dropout_pieces_equal_the_library(model):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     own = encoder(model, 0.0, 0)
-    for text in ODD + some_texts(200):
-        assert np.frombuffer(encode_text(text.encode(), own, 1), np.int32).tolist() == library.encode(text)
+    texts = ODD + some_texts(200)
+    ids, sizes = own.encode(texts, [1] * len(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == library.encode(texts)
 
 
 def test_dropout_is_repeatable_varied_and_lossless(spark, model):
@@ -56,15 +56,16 @@ def test_every_occurrence_of_a_word_is_drawn_anew(spark, model):
     assert len(words) > 10 and 0.2 < words[" ".join(map(str, whole))] / 2_000 < 0.9
 
 
-def test_remembered_and_direct_draws_agree(model):
-    own = encoder(model, 0.2, 5)
-    for i, text in enumerate(some_texts(200)):
-        gaps, want = own.gaps(i), b""
-        left = next(gaps)
-        for part in re.findall(rb"\n| *[^ \n]+| +", b" " + text.encode() if text else b""):
-            ids, left = own.encode(part, left, gaps)
-            want += ids
-        assert encode_text(text.encode(), own, i) == want
+@pytest.mark.parametrize("dropout", [0.0, 0.2, 0.7, 1.0])
+def test_parts_merged_side_by_side_equal_those_merged_alone(model, dropout):
+    own, texts = encoder(model, dropout, 5), ODD + some_texts(300) + [None]
+    names = [f"text {i}" for i in range(len(texts))]
+    together, alone = own.encode(texts, names), own.encode(texts, names, longest=1)
+    assert all(map(np.array_equal, together, alone))
+    # Neither do the draws of a text depend on the texts around it.
+    ids, _ = own.encode(texts[-40:-39], names[-40:-39])
+    start = together[1][:-40].sum()
+    assert np.array_equal(ids, together[0][start:start + len(ids)])
 
 
 def split(ids, end):
