@@ -6,7 +6,7 @@ What a row needs from other ranges comes through a table with one row per range.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,3 +49,16 @@ def filled(ranged: DataFrame, order: Sequence[str], column: str) -> DataFrame:
         Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     return _with_edges(ranged.withColumn(column, running), edges).withColumn(
         column, F.coalesce(column, "_edge")).drop("_edge")
+
+
+def running(ranged: DataFrame, group: str, order: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Adds the running total of each of ``values`` within ``group``, which comes first in the
+    whole order, by ``order``. Null groups are left out."""
+    valued = ranged.withColumns({f"_{name}": value.cast("bigint") for name, value in values.items()})
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    edges = valued.groupBy("_range", group).agg(*(F.sum(f"_{name}").alias(name) for name in values)).select(
+        "_range", group, *(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_{name}_before") for name in values))
+    near = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = valued.withColumns({name: F.sum(f"_{name}").over(near) for name in values})
+    return summed.join(F.broadcast(edges), ["_range", group]).select(
+        *(c for c in ranged.columns if c != "_range"), *((F.col(name) + F.col(f"_{name}_before")).alias(name) for name in values))

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georoute.config import DEFAULT_SITES, HealthConfig
+from georoute.config import CHALLENGE_POOL, DEFAULT_POOL, DEFAULT_SITES
 from georoute.functions.addresses import parse_address
 from georoute.functions.time import utc_day
+from georoute.operators import deliveries as dl
 from georoute.operators import health as hl
 from georoute.operators import routing as rt
 from georoute.operators import traffic as tr
@@ -208,4 +209,43 @@ def backend_capacity_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.backend_capacity_share(route_requests(spark, data_dir), discovery.members(spark, data_dir))
 
 
-HEALTH = HealthConfig()
+def served_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct request with its network, pool and server."""
+    return route(matched_requests(spark, data_dir), discovery.members(spark, data_dir), pool_names(spark, data_dir))
+
+
+def count_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloads per file and day, with retries and partial requests taken together."""
+    return dl.count_downloads(inputs.distinct_requests(spark, data_dir), inputs.distinct_responses(spark, data_dir))
+
+
+def mirror_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that one mirror server lacks and another delivers."""
+    return dl.missing_files(served_requests(spark, data_dir), inputs.distinct_responses(spark, data_dir))
+
+
+def health_check_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health states against how requests ended, per server and hour."""
+    from georoute.plans.health import mirror_health_timeline
+
+    ensure_checkpoint_dir(spark)
+    timeline = mirror_health_timeline(spark, data_dir).checkpoint()
+    return dl.health_accuracy(
+        served_requests(spark, data_dir), inputs.distinct_responses(spark, data_dir), timeline, hl.outage_intervals(timeline))
+
+
+def peak_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most downloads each server had open at once in each hour."""
+    return dl.peak_connections(served_requests(spark, data_dir), inputs.distinct_responses(spark, data_dir))
+
+
+def delivery_speed_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each country's clients download from the servers they are sent to."""
+    return dl.delivery_speed(
+        served_requests(spark, data_dir), inputs.distinct_responses(spark, data_dir), inputs.networks(spark, data_dir))
+
+
+def partial_mirror_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that a partial mirror of each pool needs to serve 90% of its bytes."""
+    routed = rt.route_pools(matched_requests(spark, data_dir), pool_names(spark, data_dir))
+    return dl.busiest_files(routed, inputs.distinct_responses(spark, data_dir), [DEFAULT_POOL, CHALLENGE_POOL])
