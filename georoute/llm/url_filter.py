@@ -60,7 +60,7 @@ def first_rule(rules: list[Rule]) -> Column:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """``url, target``: the canonical link and the redirect that a page's HTML declares, with
-    relative targets made absolute."""
+    relative targets made absolute and ``&amp;`` read as ``&``."""
     tags = F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), 0)
     tag = F.col("tag")
     canonical = F.regexp_extract(tag, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
@@ -73,7 +73,7 @@ def page_links(pages: DataFrame) -> DataFrame:
               .when(F.col("href").startswith("/"), F.concat(site, "href"))
               .otherwise(F.concat(site, F.regexp_replace(path_of(F.col("url")), "[^/]*$", ""), "href")))
     return (pages.filter(F.col("html").rlike("(?i)canonical|refresh") & F.col("url").contains("://"))
-            .select("url", F.explode(tags).alias("tag")).select("url", href.alias("href"))
+            .select("url", F.explode(tags).alias("tag")).select("url", F.regexp_replace(href, "(?i)&amp;", "&").alias("href"))
             .filter("href <> ''").select("url", target.alias("target")))
 
 

@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -25,9 +26,11 @@ from georoute.session import fresh_dir
 #: Unused bytes that a read may span to take two records at once, and the most it takes.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
-#: Bytes of an archive that one task reads back.
+#: Bytes of the archives that one task reads back, on average.
 RANGE_BYTES = 32 << 20
 WRITE_BYTES = 1 << 20
+#: What a revisit has in common with the record it refers to.
+SAME_PAYLOAD = b"http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _INDEX = ("page_id bigint, url string, payload_digest string, record_type string, refers_to bigint, "
           "file string, offset bigint, length bigint")
@@ -45,18 +48,19 @@ def _uri(url: str) -> bytes:
     return re.sub(rb"[\x00-\x20\x7f]", lambda m: b"%%%02X" % m[0][0], url.encode())
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One WARC record of an HTTP response, or of a revisit without its payload."""
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: datetime) -> bytes:
+    """One WARC record of an HTTP response, or of a revisit without its payload. ``date`` is in UTC."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
     fields = [b"WARC/1.1", b"WARC-Type: " + (b"response" if refers_to is None else b"revisit"),
               b"WARC-Record-ID: <urn:page:%s>" % str(page_id).encode(),
+              b"WARC-Date: " + date.strftime("%Y-%m-%dT%H:%M:%SZ").encode(),
               b"WARC-Payload-Digest: sha1:" + digest(payload).encode(),
               b"Content-Type: application/http; msgtype=response", b"Content-Length: %d" % len(block)]
     if url is not None:
         fields.append(b"WARC-Target-URI: " + _uri(url))
     if refers_to is not None:
-        fields.append(b"WARC-Refers-To: <urn:page:%d>" % refers_to)
+        fields += [b"WARC-Refers-To: <urn:page:%d>" % refers_to, b"WARC-Profile: " + SAME_PAYLOAD]
     return b"\r\n".join(fields) + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -90,7 +94,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0) -> Data
     ``revisit_from`` bytes the one with the smallest ``page_id`` is a response and the others
     revisit it; rows that repeat that id are responses too, and so is any page when no copy
     has an id. A task that is run again writes a new file; the index only names files of
-    finished tasks. Other columns are ignored.
+    finished tasks. Records are dated by the start of their task. Other columns are ignored.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
@@ -101,14 +105,14 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0) -> Data
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = FileSystem.from_uri(archives if "://" in archives or archives.startswith("file:") else f"file://{archives}")
         store.create_dir(path, recursive=True)
-        name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
+        name, offset, date = f"{uuid.uuid4().hex}.warc.gz", 0, datetime.now(UTC)
         with store.open_output_stream(f"{path}/{name}", compression=None, buffer_size=WRITE_BYTES) as out:
             for batch in batches:
                 rows = []
                 for page, url, body, origin in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "payload", "first"))):
                     refers_to = origin if len(body) >= revisit_from and origin != page else None
                     packer = zlib.compressobj(4, wbits=31)
-                    data = packer.compress(record(page, url, body, refers_to)) + packer.flush()
+                    data = packer.compress(record(page, url, body, refers_to, date)) + packer.flush()
                     out.write(data)
                     rows.append((page, url, digest(body), "response" if refers_to is None else "revisit", refers_to, name, offset, len(data)))
                     offset += len(data)
@@ -122,7 +126,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0) -> Data
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records of the given index rows: ``page_id, url, payload_bytes, payload_digest,
     record_type, refers_to, payload``. A revisit has the size and digest of the full payload,
-    but no payload."""
+    but no payload. Each task reads a run of neighbouring records."""
     archives = f"{folder}/archives"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,8 +147,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, _arrow(_RECORD))
                 at = to
 
-    part = (F.col("offset") / RANGE_BYTES).cast("bigint")
-    return (index.select("file", "offset", "length").repartition("file", part)
+    # The stored index is small, so Spark alone would give it to one task.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-total // RANGE_BYTES))
+    return (index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(read, _RECORD))
 
 

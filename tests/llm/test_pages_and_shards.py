@@ -1,9 +1,11 @@
 """Archives by round trip, URL verdicts by a walk over links, shards by their laws."""
 
 import base64
+import gzip
 import hashlib
 import itertools
 import random
+import re
 import zlib
 
 from pyspark.sql import functions as F
@@ -35,6 +37,11 @@ def test_archives_hold_every_page(spark):
         assert r["payload"] == (data if origin == i else None)
     some = index.filter("page_id % 7 = 3")
     assert {r["page_id"] for r in read_records(some, folder).collect()} == {i for i, *_ in rows if i and i % 7 == 3}
+    assert read_records(index, folder).select(F.spark_partition_id()).distinct().count() > 1
+    names = [f"{folder}/archives/{r['file']}".removeprefix("file:") for r in index.select("file").distinct().collect()]
+    heads = [head for name in names for head in re.findall(rb"WARC/1\.1\r\n.*?\r\n\r\n", gzip.open(name).read(), re.S)]
+    assert len(heads) == len(rows) and all(re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", h) for h in heads)
+    assert all((b"WARC-Type: revisit" in h) == (b"WARC-Profile: " in h) for h in heads)
     empty = fresh_dir(spark, "warc-test")
     assert read_records(write_archives(pages.limit(0), empty), empty).count() == 0
 
@@ -50,6 +57,8 @@ def test_longest_rule_wins_and_aliases_inherit(spark):
         (10, "http://a.org/d/4", link.format("https://b.com/"), None, "allow"),
         (11, "http://a.org/d/5", refresh.format("http://a.org/d/4") + link.format("http://z.net/es/"), None, "allow"),
         (12, "http://a.org/1#again", None, None, "block"), (12, "http://a.org/1#again", None, None, "block"),
+        (13, "http://a.org/5", link.format("http://q.org/?a=1&amp;b=2"), None, "block"),
+        (14, "http://q.org/?a=1&b=2", link.format("http://a.net/fr/1"), None, "block"),
     ]
     table = spark.createDataFrame([(i, u, h, r) for i, u, h, r, _ in pages], "page_id bigint, url string, html string, rule string")
     got = judge_urls(table, RULES).collect()
