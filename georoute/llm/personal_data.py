@@ -38,7 +38,7 @@ _NUMBER = re.compile(r"(?<![0-9A-Za-z.+])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![
 _GROUPED = re.compile(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}")
 #: Words that name a secret for sure, and words before personal and impersonal numbers.
 _SURE = {"password", "passwd", "pwd", "passphrase"}
-_FOR = re.compile(r"(?i)\b(phone|tel|telephone|mobile|call|fax|ssn|account|iban|login|user|credentials?)\b")
+_FOR = re.compile(r"(?i)\b(phone|tel|telephone|mobile|call|fax|ssn|card|account|iban|login|user|credentials?)\b")
 _AGAINST = re.compile(r"(?i)\b(isbn|issn|version|page|figure|total|order|invoice|example|placeholder|size)\b")
 #: First three digits of service numbers that belong to no person.
 _SERVICE = {"800", "888", "877", "866", "855", "844", "833", "900"}
@@ -93,10 +93,12 @@ def likely_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str
             continue
         span, before = text[start:end], text[max(0, start - CONTEXT):start]
         digits, variety = sum(c.isdigit() for c in span), len(set(span))
-        strict = len(span) >= 12 and 0 < digits < len(span) if kind == "secret" else bool(_GROUPED.fullmatch(span))
-        votes = (vote(strict, len(span) < 8) + vote(listed, excluded) + vote(_FOR.search(before), _AGAINST.search(before))
-                 + vote(variety >= 6, variety <= 3))
-        shape = f"{min(len(span) // 4, 9)}{digits * 4 // len(span)}{min(variety // 3, 4)}{int(not span.isalnum())}"
+        # Numbers as long as a card's have a check digit. Two cards side by side are no strict span.
+        checked = luhn(re.sub("[^0-9]", "", span)) if kind == "number" and digits >= 13 else None
+        strict = len(span) >= 12 and 0 < digits < len(span) if kind == "secret" else checked or bool(_GROUPED.fullmatch(span))
+        votes = (vote(strict, len(span) < 8 or checked is False) + vote(listed, excluded) + vote(_FOR.search(before), _AGAINST.search(before))
+                 + vote(kind == "secret" and variety >= 6, variety <= 3))
+        shape = f"{min(len(span) // 4, 9)}{digits * 4 // len(span)}{min(variety // 3, 4)}{int(not span.isalnum())}{vote(checked, checked is False)}"
         out.append((kind, start, end, votes, shape))
         if not overlaps:
             taken = [*taken, (kind, start, end)]

@@ -51,6 +51,16 @@ def test_secrets_are_reported_to_their_end(spark):
         assert f"secret:15:{15 + len(values[r['doc_id'] % 3])}" in r["spans"].split(",")
 
 
+def test_check_digits_tell_card_numbers_from_others(spark):
+    rng = random.Random(7)
+    numbers = [str(rng.randrange(10**15, 10**16)) for _ in range(600)]
+    # A card number twice in a row is one run of 32 digits to the strict pattern.
+    texts = [f"card {n} {n} it" if luhn(n) else f"so {n} it" for n in numbers]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(docs).collect()}
+    assert found == {i: "number:5:21,number:22:38" if luhn(n) else "" for i, n in enumerate(numbers)}
+
+
 def test_unreliable_labelers_lose_weight():
     rng = np.random.default_rng(3)
     truth = rng.random(20_000) < 0.3
