@@ -2,8 +2,8 @@
 
 Containment is rewritten as an equi-join. Each distinct address is paired with the
 prefix lengths present in the map (at most 33 for IPv4 and 129 for IPv6, usually a
-few dozen), cut to each length, and joined on (family, plen, prefix); the longest
-hit wins. Resolving distinct addresses first keeps a hot address (a NAT gateway
+few dozen), masked to each length, and joined on family, length and prefix, the latter
+as two integers; the longest hit wins. Resolving distinct addresses first keeps a hot address (a NAT gateway
 sending a large share of requests) from multiplying the probe rows, and map-side
 partial aggregation collapses it before the shuffle.
 
@@ -12,8 +12,7 @@ folder) and their exact payload bytes measured. When the measured size fits
 ``broadcast_bytes``, the keys are broadcast: the probe rows are generated and matched
 inside the tasks that hold the distinct addresses, and since those are already
 hash-partitioned by address, picking the longest hit needs no further shuffle. A
-larger map takes the shuffled path, where probes and keys meet by (family, plen,
-prefix). Either way the result joins back to the rows by address text, and adaptive
+larger map takes the shuffled path, where probes and keys meet by the same columns. Either way the result joins back to the rows by address text, and adaptive
 execution splits a partition skewed by one hot address.
 """
 
@@ -28,15 +27,16 @@ from georoute.functions.addresses import with_address_key
 from georoute.operators.blocks import keyed_networks
 from georoute.session import ensure_checkpoint_dir
 
-# Largest measured key payload (prefix, network and backend text) that is broadcast.
+# Largest measured key payload (numbers, network and backend text) that is broadcast.
 # A hashed relation costs a few times its payload, so this keeps it well inside an
-# executor; a million-prefix map with IPv6 keys is about this size.
+# executor; a map of two million networks is about this size.
 BROADCAST_BYTES = 96 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class MapIndex:
-    """Normalized map keys, materialized, with the strategy their size allows."""
+    """Normalized map keys, materialized, with the strategy their size allows. ``keys`` has
+    ``family, plen, high, low, network, backend``; see :func:`halves`."""
 
     keys: DataFrame
     rows: int
@@ -54,58 +54,52 @@ def map_keys(prefix_rows: DataFrame) -> DataFrame:
     )
 
 
+def halves(bits: Column | str) -> dict[str, Column]:
+    """``high, low``: address bits, or the first of them, as the two halves of a 128-bit number
+    that begins with them. An IPv4 address is in ``high`` alone."""
+    padded = F.rpad(bits, 128, "0")
+    # A negative base gives the signed number with the same 64 bits.
+    return {name: F.conv(F.substring(padded, start, 64), 2, -10).cast("bigint") for name, start in (("high", 1), ("low", 65))}
+
+
 def map_index(prefix_rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> MapIndex:
     """Materialize the map keys once and decide from their measured size whether they
     are broadcast."""
     spark = prefix_rows.sparkSession
     ensure_checkpoint_dir(spark)
-    keys = map_keys(prefix_rows).checkpoint(eager=True)
-    size = F.coalesce(F.length("prefix"), F.lit(0)) + F.coalesce(F.length("network"), F.lit(0)) + F.coalesce(
-        F.length("backend"), F.lit(0)
-    ) + F.lit(16)
+    keys = map_keys(prefix_rows).withColumns(halves("prefix")).select(
+        "family", "plen", "high", "low", "network", "backend").checkpoint(eager=True)
+    # Two 4-byte and two 8-byte numbers, and the texts.
+    size = F.lit(24) + F.coalesce(F.length("network"), F.lit(0)) + F.coalesce(F.length("backend"), F.lit(0))
     stats = keys.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
     rows, payload = int(stats["n"]), int(stats["b"] or 0)
     return MapIndex(keys, rows, payload, payload <= broadcast_bytes)
 
 
-def _probes(parsed: DataFrame, lengths: DataFrame) -> DataFrame:
-    return parsed.join(F.broadcast(lengths), "family").withColumn(
-        "probe_prefix", F.substring("bits", 1, F.col("probe_plen"))
-    )
+def _probes(parsed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each address once per prefix length of its family in the map, masked to that length."""
+    ones = halves(F.repeat(F.lit("1"), F.col("plen")))
+    lengths = keys.select("family", "plen").distinct().select(
+        "family", "plen", F.struct(*[half.alias(name) for name, half in ones.items()]).alias("mask"))
+    return parsed.withColumns(halves("bits")).join(F.broadcast(lengths), "family").withColumns(
+        {half: F.col(half).bitwiseAND(F.col(f"mask.{half}")) for half in ("high", "low")}).drop("mask")
 
 
 def address_matches(addresses: DataFrame, prefix_rows: DataFrame | MapIndex) -> DataFrame:
     """(addr, family, bits, network, backend) for each distinct valid address text in
     ``addresses.addr``; network and backend are null when no map network contains it."""
     index = prefix_rows if isinstance(prefix_rows, MapIndex) else map_index(prefix_rows)
-    keys = index.keys
-    lengths = keys.select("family", F.col("plen").alias("probe_plen")).distinct()
     distinct = addresses.select("addr").where(F.col("addr").isNotNull()).distinct()
     parsed = with_address_key(distinct, "addr").where(F.col("family").isNotNull())
+    probes = _probes(parsed, index.keys)
+    on = ["family", "plen", "high", "low"]
     longest = F.max_by(F.struct("network", "backend"), F.when(F.col("network").isNotNull(), F.col("plen")))
     if index.broadcast:
-        probes = _probes(parsed, lengths)
-        small = F.broadcast(keys.withColumnRenamed("family", "k_family"))
-        hits = probes.join(
-            small,
-            (probes.family == small.k_family)
-            & (probes.probe_plen == small.plen)
-            & (probes.probe_prefix == small.prefix),
-            "left",
-        )
+        hits = probes.join(F.broadcast(index.keys), on, "left")
         best = hits.groupBy("addr", "family", "bits").agg(longest.alias("m"))
-        return best.select("addr", "family", "bits", F.col("m.network").alias("network"), F.col("m.backend").alias("backend"))
-    probes = _probes(parsed, lengths).select("addr", "family", "probe_plen", "probe_prefix")
-    hits = probes.join(
-        keys,
-        (probes.family == keys.family)
-        & (probes.probe_plen == keys.plen)
-        & (probes.probe_prefix == keys.prefix),
-    )
-    best = hits.groupBy("addr").agg(longest.alias("m")).select(
-        "addr", F.col("m.network").alias("network"), F.col("m.backend").alias("backend")
-    )
-    return parsed.join(best, "addr", "left")
+        return best.select("addr", "family", "bits", "m.network", "m.backend")
+    best = probes.select("addr", *on).join(index.keys, on).groupBy("addr").agg(longest.alias("m"))
+    return parsed.join(best.select("addr", "m.network", "m.backend"), "addr", "left")
 
 
 def longest_prefix_join(df: DataFrame, address: Column | str, prefix_rows: DataFrame | MapIndex) -> DataFrame:

@@ -51,7 +51,7 @@ def ingest_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the request log into a clean request table (and a quarantine table)."""
     base = fresh_dir(spark, "request-ingest")
     rq.ingest(request_stream(spark, data_dir), f"{base}/requests", f"{base}/quarantine", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/requests").drop("date")
+    return spark.read.parquet(f"{base}/requests").drop("date", "batch_id")
 
 
 def stream_router(spark: SparkSession, data_dir: str, use_forwarded: bool = False):

@@ -21,18 +21,24 @@ def dedupe_requests(stream: DataFrame) -> DataFrame:
 
 def ingest(stream: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
     """Append distinct requests to a table partitioned by UTC date of ts, and requests
-    with a null, blank or unparseable client address also to a quarantine table. Both
-    sinks are exactly-once across restarts."""
-    clean = dedupe_requests(stream).withColumn("date", utc_day("ts"))
-    run_available(
-        clean.writeStream.format("parquet").option("path", table).partitionBy("date").outputMode("append"),
-        f"{checkpoint}/table",
-    )
-    bad = clean.where(parse_address("src").family.isNull())
-    run_available(
-        bad.writeStream.format("parquet").option("path", quarantine).outputMode("append"),
-        f"{checkpoint}/quarantine",
-    )
+    with a null, blank or unparseable client address also to a quarantine table.
+
+    Both tables are also partitioned by ``batch_id``, and a batch that is replayed after a
+    failure replaces its own partitions, so no row is lost or repeated across restarts."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Both tables come from one pass over the batch and its state of seen ids.
+        rows = batch.withColumns({"date": utc_day("ts"), "batch_id": F.lit(batch_id)}).persist()
+        try:
+            for kept, path, parts in (
+                (rows, table, ["date", "batch_id"]),
+                (rows.where(parse_address("src").family.isNull()).drop("date"), quarantine, ["batch_id"]),
+            ):
+                (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(*parts).parquet(path))
+        finally:
+            rows.unpersist()
+
+    run_available(dedupe_requests(stream).writeStream.foreachBatch(write), checkpoint)
 
 
 def route_stream(
