@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 
 _QUAD = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
 _TAIL = rf"^(.*:)({_QUAD})\z"
+_GROUP = "[0-9a-f]{1,4}"
+_FULL = rf"^{_GROUP}(:{_GROUP}){{7}}\z"
+_SHORTENED = rf"^({_GROUP}(:{_GROUP})*)?::({_GROUP}(:{_GROUP})*)?\z"
 _MAPPED_PREFIX = "0" * 80 + "1" * 16
 
 
@@ -63,45 +66,31 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def ipv4_bits(text: Column | str) -> Column:
     """32 bits of a dotted quad (four decimal parts 0-255, one to three digits), else null."""
 
-    def body(t: Column) -> Column:
-        return let(F.split(t, r"\."), lambda parts: F.when(
-            t.rlike(rf"^{_QUAD}\z") & F.forall(parts, lambda p: p.try_cast("int") <= 255),
-            F.array_join(F.transform(parts, lambda p: F.lpad(F.conv(p, 10, 2), 8, "0")), ""),
-        ))
-
-    return let(_col(text), body)
+    def number(parts: Column) -> Column:
+        value = sum((parts[i] * (1 << 8 * (3 - i)) for i in range(1, 4)), parts[0] * (1 << 24))
+        return F.when(F.array_max(parts) <= 255, F.lpad(F.bin(value), 32, "0"))
 
-
-def _hex_groups_valid(groups: Column) -> Column:
-    return F.forall(groups, lambda g: g.rlike(r"^[0-9a-f]{1,4}\z"))
+    return let(_col(text), lambda t: F.when(
+        t.rlike(rf"^{_QUAD}\z"), let(F.split(t, r"\.").try_cast("array<bigint>"), number)))
 
 
 def _groups_to_bits(groups: Column) -> Column:
-    return F.array_join(F.transform(groups, lambda g: F.lpad(F.conv(g, 16, 2), 16, "0")), "")
+    digits = F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), "")
+    return let(digits, lambda d: F.concat(*[F.lpad(F.conv(F.substring(d, i, 16), 16, 2), 64, "0") for i in (1, 17)]))
 
 
 def _expand(h: Column) -> Column:
     """Eight hex groups of colon text with at most one '::', or null when malformed."""
-    empty = F.array().cast("array<string>")
+    def side(text: Column, which: int) -> Column:
+        part = F.substring_index(text, "::", which)
+        return F.when(part == "", F.array().cast("array<string>")).otherwise(F.split(part, ":"))
 
-    def split_side(side: Column) -> Column:
-        return F.when(side == "", empty).otherwise(F.split(side, ":"))
+    def fill(sides: Column) -> Column:
+        missing = 8 - F.size(sides["left"]) - F.size(sides["right"])
+        return F.when(missing >= 1, F.concat(sides["left"], F.array_repeat(F.lit("0"), missing), sides["right"]))
 
-    def body(parts: Column) -> Column:
-        hg, rg, full, nd = parts["hg"], parts["rg"], parts["full"], parts["nd"]
-        n_known = F.size(hg) + F.size(rg)
-        return F.when((nd == 0) & (F.size(full) == 8) & _hex_groups_valid(full), full).when(
-            (nd == 1) & (n_known <= 7) & _hex_groups_valid(hg) & _hex_groups_valid(rg),
-            F.concat(hg, F.array_repeat(F.lit("0"), F.greatest(8 - n_known, F.lit(0))), rg),
-        )
-
-    parts = F.struct(
-        split_side(F.get(F.split(h, "::"), 0)).alias("hg"),
-        split_side(F.get(F.split(h, "::"), 1)).alias("rg"),
-        F.split(h, ":").alias("full"),
-        (F.size(F.split(h, "::")) - 1).alias("nd"),
-    )
-    return let(parts, body)
+    return let(h, lambda t: F.when(t.rlike(_FULL), F.split(t, ":")).when(
+        t.rlike(_SHORTENED), let(F.struct(side(t, 1).alias("left"), side(t, -1).alias("right")), fill)))
 
 
 @_reused
@@ -109,22 +98,17 @@ def ipv6_bits(text: Column | str) -> Column:
     """128 bits of RFC 4291 IPv6 text (any case, one '::' at most, optional dotted-quad
     tail), else null."""
 
-    def with_tail(t: Column) -> Column:
-        return let(ipv4_bits(F.regexp_extract(t, _TAIL, 2)), lambda tb: F.when(
-            t.rlike(r"^[0-9a-f:.]+\z"),
-            F.when(~t.contains("."), t).when(
-                tb.isNotNull(),
-                F.concat(
-                    F.regexp_extract(t, _TAIL, 1),
-                    F.lower(F.conv(F.substring(tb, 1, 16), 2, 16)),
-                    F.lit(":"),
-                    F.lower(F.conv(F.substring(tb, 17, 16), 2, 16)),
-                ),
-            ),
-        ))
-
-    hexed = let(F.lower(_col(text)), with_tail)
-    return _groups_to_bits(_expand(hexed))
+    def without_tail(t: Column) -> Column:
+        """The text with a dotted-quad tail written as two groups."""
+        return F.when(~t.contains("."), t).otherwise(let(ipv4_bits(F.regexp_extract(t, _TAIL, 2)), lambda tail: F.concat(
+            F.regexp_extract(t, _TAIL, 1),
+            F.lower(F.conv(F.substring(tail, 1, 16), 2, 16)),
+            F.lit(":"),
+            F.lower(F.conv(F.substring(tail, 17, 16), 2, 16)),
+        )))
+
+    return let(F.lower(_col(text)), lambda t: F.when(
+        t.contains(":"), let(_expand(without_tail(t)), _groups_to_bits)))
 
 
 @_reused
