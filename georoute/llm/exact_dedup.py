@@ -4,17 +4,21 @@ Texts are partitioned by length and content hash. The task that owns a partition
 the full byte strings into a compressed radix trie, whose terminal nodes hold the document
 that stands for all equal texts and their number. The same step runs before the shuffle,
 so a text with a million copies crosses it once per task. A trie beyond its memory bound
-spills its largest subtrees.
+spills its largest subtrees to a file, in the order of their texts; in the end all files and
+what the trie still holds are merged in that order.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
+import heapq
 import pickle
 import string
 import tempfile
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import groupby
+from operator import attrgetter, itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +27,8 @@ from pyspark.sql import functions as F
 #: Text bytes that one task's trie may hold before it spills.
 TRIE_BYTES = 48 << 20
 BATCH_BYTES = 4 << 20
+#: Spilled files of one task that are open at once; more are merged into one.
+OPEN_FILES = 64
 _CLASS = "length bigint, digest binary, text binary, owner bigint, copies bigint"
 _FIELDS = ["length", "digest", "text", "owner", "copies"]
 
@@ -57,7 +63,7 @@ class Trie:
 
     def __init__(self, better: Callable[[int, int], int]):
         self.root, self.better = Node(b""), better
-        self.held = self.strings = 0
+        self.held = 0
 
     def insert(self, key: bytes, owner: int | None, copies: int) -> None:
         node, at = self.root, 0
@@ -66,7 +72,6 @@ class Trie:
             if child is None:
                 node.children[key[at]] = Node(key[at:], owner, copies)
                 self.held += len(key) - at
-                self.strings += 1
                 return
             if not key.startswith(child.label, at):
                 same = _common(child.label, key[at:])
@@ -78,12 +83,11 @@ class Trie:
             node = child
         if node.copies and node.owner is not None and owner is not None:
             owner = self.better(node.owner, owner)
-        self.strings += not node.copies
         node.owner = node.owner if owner is None else owner
         node.copies += copies
 
-    def cut_largest(self) -> tuple[int, Node]:
-        """Take out the largest subtree below the root; returns its first byte and itself."""
+    def cut_largest(self) -> Node:
+        """Take out the largest subtree below the root."""
         held = {}
         for byte, child in self.root.children.items():
             stack, held[byte] = [child], 0
@@ -93,64 +97,73 @@ class Trie:
                 stack += node.children.values()
         byte = max(held, key=held.get)
         self.held -= held[byte]
-        return byte, self.root.children.pop(byte)
+        return self.root.children.pop(byte)
 
 
-def entries(node: Node, prefix: bytes = b"") -> Iterator[Entry]:
-    """All strings below a node with owner and copies."""
-    stack = [(node, prefix)]
+def entries(node: Node) -> Iterator[Entry]:
+    """All strings below a node with owner and copies, in byte order."""
+    stack = [(node, b"")]
     while stack:
         node, prefix = stack.pop()
         key = prefix + node.label
         if node.copies:
             yield key, node.owner, node.copies
-        stack += [(child, key) for child in node.children.values()]
+        stack += [(node.children[byte], key) for byte in sorted(node.children, reverse=True)]
 
 
-def merge_equal(rows: Iterator[Entry], better: Callable[[int, int], int],
-                limit: int = TRIE_BYTES) -> Iterator[Entry]:
-    """One entry per distinct key. Once the trie holds over ``limit`` bytes, its largest
-    subtree goes to a file, as does every later key under the same first byte; each file is
-    then merged in the same way, one byte deeper."""
-    with tempfile.TemporaryDirectory() as folder:
-        trie, spilled = Trie(better), {}
-        for key, owner, copies in rows:
-            if key and key[0] in spilled:
-                pickle.dump((key[1:], owner, copies), spilled[key[0]])
-                continue
-            trie.insert(key, owner, copies)
-            if trie.held <= limit:
-                continue
-            while trie.held > limit / 2 and trie.strings > 1:
-                byte, node = trie.cut_largest()
-                spilled[byte] = open(os.path.join(folder, str(byte)), "w+b")
-                for own_key, *rest in entries(node):
-                    pickle.dump((own_key[1:], *rest), spilled[byte])
-                    trie.strings -= 1
-        yield from entries(trie.root)
-        del trie
-        for byte, file in spilled.items():
-            file.seek(0)
-            for key, owner, copies in merge_equal(_reload(file), better, limit):
-                yield bytes([byte]) + key, owner, copies
-            file.close()
+def _merged(runs: list[Iterator[Entry]], better: Callable[[int, int], int]) -> Iterator[Entry]:
+    """Entries that come in byte order from each run as one run, equal keys taken together."""
+    for key, same in groupby(heapq.merge(*runs, key=itemgetter(0)), itemgetter(0)):
+        _, owners, copies = zip(*same)
+        known = [owner for owner in owners if owner is not None]
+        yield key, reduce(better, known) if known else None, sum(copies)
+
+
+def _stored(run: Iterator[Entry]) -> Iterator[Entry]:
+    """The run, kept in a file of the task until it is read."""
+    file = tempfile.TemporaryFile()
+    for entry in run:
+        pickle.dump(entry, file)
+    file.seek(0)
+    return _reload(file)
 
 
 def _reload(file) -> Iterator[Entry]:
-    while True:
-        try:
-            yield pickle.load(file)
-        except EOFError:
-            return
+    with file:
+        while True:
+            try:
+                yield pickle.load(file)
+            except EOFError:
+                return
+
+
+def merge_equal(rows: Iterator[Entry], better: Callable[[int, int], int],
+                limit: int = TRIE_BYTES) -> Iterator[Entry]:
+    """One entry per distinct key, in byte order. Once the trie holds over ``limit`` bytes, its
+    largest subtrees go to a file until half of that is free."""
+    trie, runs = Trie(better), []
+    for row in rows:
+        trie.insert(*row)
+        if trie.held <= limit:
+            continue
+        cut = []
+        while trie.held > limit / 2:
+            cut.append(trie.cut_largest())
+        cut.sort(key=attrgetter("label"))
+        runs.append(_stored(entry for node in cut for entry in entries(node)))
+        del cut
+        if len(runs) == OPEN_FILES:
+            runs = [_stored(_merged(runs, better))]
+    yield from _merged([*runs, entries(trie.root)], better) if runs else entries(trie.root)
 
 
 def _batches(found: Iterator[Entry]) -> Iterator[pa.RecordBatch]:
-    """Entries as rows; a key is the digest, the length, then the text."""
+    """Entries as rows, with the length and digest of each text."""
     types = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
     rows, size = [], 0
-    for key, owner, copies in found:
-        rows.append((int.from_bytes(key[32:40]), key[:32], key[40:], owner, copies))
-        size += len(key)
+    for text, owner, copies in found:
+        rows.append((len(text), hashlib.sha256(text).digest(), text, owner, copies))
+        size += len(text)
         if size > BATCH_BYTES:
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), types)), _FIELDS)
             rows, size = [], 0
@@ -158,10 +171,6 @@ def _batches(found: Iterator[Entry]) -> Iterator[pa.RecordBatch]:
         list(map(pa.array, zip(*rows) if rows else [[]] * 5, types)), _FIELDS)
 
 
-def _key(digest: bytes, length: int, text: bytes) -> bytes:
-    return digest + length.to_bytes(8) + text
-
-
 def normalised(column: pa.Array) -> Iterator[bytes]:
     """UTF-8 bytes of each text with A-Z as a-z; null is empty."""
     return (b"" if t is None else t.lower() for t in column.cast(pa.binary()).to_pylist())
@@ -173,14 +182,12 @@ def text_classes(docs: DataFrame, keep: str = "smallest", trie_bytes: int = TRIE
     better = {"smallest": min, "largest": max}[keep]
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((_key(hashlib.sha256(t).digest(), len(t), t), i, 1)
-                for b in batches
+        rows = ((t, i, 1) for b in batches
                 for t, i in zip(normalised(b.column("text")), b.column("doc_id").to_pylist()))
         yield from _batches(merge_equal(rows, better, trie_bytes))
 
     def owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((_key(d, n, t), i, c) for b in batches
-                for n, d, t, i, c in zip(*(b.column(f).to_pylist() for f in _FIELDS)))
+        rows = (row for b in batches for row in zip(*(b.column(f).to_pylist() for f in ("text", "owner", "copies"))))
         for batch in _batches(merge_equal(rows, better, trie_bytes)):
             yield batch.drop_columns(["text"])
 

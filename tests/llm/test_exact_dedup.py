@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from georoute.llm.exact_dedup import drop_exact_copies, exact_duplicates, merge_equal
+from georoute.llm.exact_dedup import Trie, drop_exact_copies, entries, exact_duplicates, merge_equal
 
 SCHEMA = "doc_id bigint, text string, owner string, copies int"
 
@@ -23,6 +23,15 @@ def test_trie_merges_equal_keys_with_and_without_spilling(limit):
     assert {k: (o, n) for k, o, n in got} == want
 
 
+def test_texts_that_begin_alike_are_held_once():
+    header = b"the same first lines " * 500
+    trie = Trie(min)
+    for i in range(200):
+        trie.insert(header + str(i).encode(), i, 1)
+    assert trie.held < len(header) + 200 * 3
+    assert list(entries(trie.root)) == sorted((header + str(i).encode(), i, 1) for i in range(200))
+
+
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
 def test_matches_a_dictionary_of_texts(spark, keep):
     rng = random.Random(5)
