@@ -32,7 +32,7 @@ COUNTER_SCHEMA = (
 
 
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, tables.table_path(data_dir, "http_requests"), tables.REQUESTS_SCHEMA, 1)
+    return file_stream(spark, tables.table_path(data_dir, "http_requests"), tables.REQUESTS_SCHEMA)
 
 
 def probe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +109,6 @@ def upsert_server_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_parse_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "stream-fetch-log")
-    lines = file_stream(spark, tables.table_path(data_dir, "fetch_log"), tables.LINES_SCHEMA, 1)
+    lines = file_stream(spark, tables.table_path(data_dir, "fetch_log"), tables.LINES_SCHEMA)
     fl.fetch_log_stream(lines, f"{base}/fetches", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/fetches")

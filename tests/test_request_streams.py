@@ -34,6 +34,15 @@ def test_ingestion_with_copies_and_a_restart(spark, tmp_path):
     assert rows(spark.read.parquet(out["quarantine"]), names) == Counter(made[i] for i in (2, 8))
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    # Requests made up for this test, in five files.
+    made = [(i, dt.datetime(2024, 5, 1), "192.0.2.1", None, "GET", f"/f{i}", "h", "ua") for i in range(20)]
+    spark.createDataFrame(made, REQUESTS_SCHEMA).repartition(5).write.parquet(f"{tmp_path}/http_requests.parquet")
+    rq.ingest(streams.request_stream(spark, str(tmp_path)), *(f"{tmp_path}/{name}" for name in ("table", "quarantine", "checkpoint")))
+    table = spark.read.parquet(f"{tmp_path}/table")
+    assert table.count() == 20 and table.select("batch_id").distinct().count() == 1
+
+
 def test_routed_requests_and_their_counts(spark, odd_dir):
     routed = routing.routed_log(spark, odd_dir).checkpoint()
     assert rows(streams.stream_route_requests(spark, odd_dir)) == rows(routed)
