@@ -42,7 +42,7 @@ def probe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with its response, matched as both logs arrive."""
     base = fresh_dir(spark, "request-outcomes")
-    responses = file_stream(spark, tables.table_path(data_dir, "http_responses"), tables.RESPONSES_SCHEMA, 1)
+    responses = file_stream(spark, tables.table_path(data_dir, "http_responses"), tables.RESPONSES_SCHEMA)
     oc.match_responses(request_stream(spark, data_dir), responses, f"{base}/states", f"{base}/checkpoint")
     return oc.request_outcomes(spark, f"{base}/states")
 
