@@ -36,7 +36,7 @@ def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, tables.table_path(data_dir, "timestamp_probes"), tables.PROBES_SCHEMA, 1)
+    return file_stream(spark, tables.table_path(data_dir, "timestamp_probes"), tables.PROBES_SCHEMA)
 
 
 def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
