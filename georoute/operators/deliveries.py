@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from georoute.functions.addresses import with_address_key
-from georoute.functions.time import utc_day, utc_hour
+from georoute.functions.time import utc_day
 from georoute.operators import ordered
+from georoute.session import ensure_checkpoint_dir
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -72,26 +73,28 @@ def health_accuracy(served: DataFrame, responses: DataFrame, timeline: DataFrame
     their server when they came and by how they ended. No response, or a status of 500 or more,
     is a failure. Only servers in ``timeline`` count; ``outages`` are the times they were down.
 
-    Requests and outages meet by server and hour, so one server's requests spread over tasks."""
+    Outages begin and end at whole seconds, so the requests of a server are summed per second
+    first, and only these sums meet the outages, however busy the server is."""
     checked = F.broadcast(timeline.select("server").distinct())
-    sent = served.select("request_id", "server", "ts", F.floor(F.unix_seconds("ts") / 3600).alias("_hour")).join(checked, "server")
-    last = sent.agg(F.max(F.unix_seconds("ts")).alias("last"))
+    sent = served.select("request_id", "server", F.unix_seconds("ts").alias("second")).join(checked, "server")
+    failed = F.coalesce(F.col("status") >= 500, F.lit(True))
+    ensure_checkpoint_dir(served.sparkSession)
+    seconds = sent.join(responses.select("request_id", "status"), "request_id", "left").groupBy("server", "second").agg(
+        F.count_if(~failed).alias("ok"), F.count_if(failed).alias("failed")).withColumn(
+        "_hour", F.floor(F.col("second") / 3600)).checkpoint()
+    last = seconds.agg(F.max("second").alias("last"))
     end = F.coalesce("up_at", F.greatest("last", "down_at"))
     hours = F.sequence(F.floor(F.col("down_at") / 3600), F.floor(end / 3600))
     down = outages.crossJoin(F.broadcast(last)).where("last is not null").select(
         "server", F.explode(hours).alias("_hour"), "down_at", "up_at")
-    at = F.unix_micros("ts")
     # A server may go down and up more than once in an hour: its spans are kept in one list.
     spans = down.groupBy("server", "_hour").agg(F.collect_list(F.struct("down_at", "up_at")).alias("spans"))
-    is_down = F.exists("spans", lambda s: (at >= s["down_at"] * SECOND) & (s["up_at"].isNull() | (at < s["up_at"] * SECOND)))
-    judged = sent.join(spans, ["server", "_hour"], "left").withColumn("down", F.coalesce(is_down, F.lit(False))).join(
-        responses.select("request_id", "status"), "request_id", "left").withColumn(
-        "failed", F.coalesce(F.col("status") >= 500, F.lit(True)))
-    return judged.groupBy("server", utc_hour("ts").alias("hour")).agg(
-        F.count_if(F.expr("not down and not failed")).alias("up_ok"),
-        F.count_if(F.expr("not down and failed")).alias("up_failed"),
-        F.count_if(F.expr("down and not failed")).alias("down_ok"),
-        F.count_if(F.expr("down and failed")).alias("down_failed"))
+    second = F.col("second")
+    is_down = F.exists("spans", lambda s: (second >= s["down_at"]) & (s["up_at"].isNull() | (second < s["up_at"])))
+    judged = seconds.join(spans, ["server", "_hour"], "left").withColumn("down", F.coalesce(is_down, F.lit(False)))
+    return judged.groupBy("server", F.timestamp_seconds(F.col("_hour") * 3600).alias("hour")).agg(
+        F.sum(F.expr("if(down, 0, ok)")).alias("up_ok"), F.sum(F.expr("if(down, 0, failed)")).alias("up_failed"),
+        F.sum(F.expr("if(down, ok, 0)")).alias("down_ok"), F.sum(F.expr("if(down, failed, 0)")).alias("down_failed"))
 
 
 def peak_connections(served: DataFrame, responses: DataFrame) -> DataFrame:
