@@ -53,10 +53,11 @@ def count_downloads(requests: DataFrame, responses: DataFrame, gap_s: int = 3600
 def missing_files(served: DataFrame, responses: DataFrame) -> DataFrame:
     """``server, file, missing_since, last_delivered_at, misses``: files whose last answer from
     a server was "not found", while another server's last answer delivers them. ``served`` has
-    the ``server`` and ``path`` of each request."""
+    the ``server`` and ``path`` of each request. Answers are read twice, so they are stored."""
+    ensure_checkpoint_dir(served.sparkSession)
     answers = served.where("server is not null").select("request_id", "server", file_of("path").alias("file")).join(
         responses.where("status in (200, 206, 304, 404)"), "request_id").select(
-        "server", "file", (F.col("status") == 404).alias("missed"), F.struct("ended_at", "request_id").alias("at"))
+        "server", "file", (F.col("status") == 404).alias("missed"), F.struct("ended_at", "request_id").alias("at")).checkpoint()
     last = answers.groupBy("server", "file").agg(
         F.max_by("missed", "at").alias("missing"), F.max(F.when(~F.col("missed"), F.col("at"))).alias("delivered"))
     # A file has at most one row per server here.
