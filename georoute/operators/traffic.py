@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from georoute.functions.addresses import subnet_text, with_address_key
 from georoute.functions.time import utc_day, utc_hour
+from georoute.session import ensure_checkpoint_dir
 
 
 def traffic_stats(routed: DataFrame, health: DataFrame) -> DataFrame:
@@ -74,11 +75,13 @@ def requests_by_country(matched: DataFrame, networks: DataFrame) -> DataFrame:
 
 
 def hot_clients(matched: DataFrame, k: int) -> DataFrame:
-    """The k client addresses with most requests, spellings of one address merged."""
-    keyed = matched.select("src", "backend", "family", "bits")
-    total = matched.agg(F.count(F.lit(1)).alias("total"))
-    per_client = keyed.where(F.col("family").isNotNull()).groupBy("family", "bits").agg(
-        F.count(F.lit(1)).alias("requests"),
+    """The k client addresses with most requests, spellings of one address merged. Requests are
+    counted per spelling first, so that texts are compared once per spelling."""
+    ensure_checkpoint_dir(matched.sparkSession)
+    spellings = matched.groupBy("src", "backend", "family", "bits").agg(F.count(F.lit(1)).alias("requests")).checkpoint()
+    total = spellings.agg(F.sum("requests").alias("total"))
+    per_client = spellings.where(F.col("family").isNotNull()).groupBy("family", "bits").agg(
+        F.sum("requests").alias("requests"),
         F.min("src").alias("client"),
         F.min_by("backend", "src").alias("backend"),
     )
