@@ -177,17 +177,16 @@ def outage_impact(served: DataFrame, outages: DataFrame) -> DataFrame:
     """``server, down_at, up_at, requests, clients``: requests sent to each server during each of
     its outages, and their distinct valid client addresses. An outage without end lasts on.
 
-    Outages and requests meet by server and day, so the requests of one server spread over
-    many tasks."""
-    day = 86_400
+    Outages begin and end at whole seconds. They are matched with the seconds in which a server
+    got requests, of which an hour has no more than 3600, and the requests then join by second."""
     last = served.agg(F.max(F.unix_seconds("ts")).alias("last"))
     end = F.coalesce("up_at", F.greatest("last", "down_at"))
-    days = F.sequence(F.floor(F.col("down_at") / day), F.floor(end / day))
-    spans = outages.crossJoin(F.broadcast(last)).select("server", "down_at", "up_at", F.explode(days).alias("day"))
-    at = F.unix_micros("ts")
-    during = (at >= F.col("down_at") * 1_000_000) & (F.col("up_at").isNull() | (at < F.col("up_at") * 1_000_000))
-    sent = served.select("server", "ts", "client", F.floor(F.unix_seconds("ts") / day).alias("day"))
-    hits = with_address_key(sent.join(spans, ["server", "day"]).where(during).select("server", "down_at", "client"), "client")
+    hours = F.sequence(F.floor(F.col("down_at") / 3600), F.floor(end / 3600))
+    spans = outages.crossJoin(F.broadcast(last)).select("server", "down_at", "up_at", F.explode(hours).alias("hour"))
+    sent = served.select("server", "client", F.unix_seconds("ts").alias("second"))
+    struck = sent.select("server", "second").distinct().withColumn("hour", F.floor(F.col("second") / 3600)).join(
+        spans, ["server", "hour"]).where("second >= down_at and (up_at is null or second < up_at)").select("server", "second", "down_at")
+    hits = with_address_key(sent.join(struck, ["server", "second"]).select("server", "down_at", "client"), "client")
     counts = hits.groupBy("server", "down_at").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("family", "bits").alias("clients"))
     return outages.join(counts, ["server", "down_at"], "left").select(
