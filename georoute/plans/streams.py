@@ -35,6 +35,11 @@ def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_stream(spark, tables.table_path(data_dir, "http_requests"), tables.REQUESTS_SCHEMA)
 
 
+def routable_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log as a stream, with the columns that routing reads."""
+    return request_stream(spark, data_dir).select("request_id", "ts", "src", "xff", "method", "path")
+
+
 def probe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_stream(spark, tables.table_path(data_dir, "timestamp_probes"), tables.PROBES_SCHEMA)
 
@@ -77,7 +82,9 @@ def stream_router(spark: SparkSession, data_dir: str, use_forwarded: bool = Fals
 def stream_route_requests(spark: SparkSession, data_dir: str, use_forwarded: bool = False) -> DataFrame:
     """Route requests as they arrive, appending routed rows to an output table."""
     base = fresh_dir(spark, "stream-routing")
-    rq.route_stream(request_stream(spark, data_dir), stream_router(spark, data_dir, use_forwarded), f"{base}/routed", f"{base}/checkpoint")
+    rq.route_stream(
+        routable_stream(spark, data_dir), stream_router(spark, data_dir, use_forwarded), f"{base}/routed", f"{base}/checkpoint"
+    )
     return read_batches(spark, f"{base}/routed", ROUTED_SCHEMA)
 
 
@@ -85,7 +92,7 @@ def stream_traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests per pool member, counted as requests arrive."""
     base = fresh_dir(spark, "stream-traffic")
     rq.traffic_stats_stream(
-        request_stream(spark, data_dir), stream_router(spark, data_dir), f"{base}/counters", f"{base}/checkpoint"
+        routable_stream(spark, data_dir), stream_router(spark, data_dir), f"{base}/counters", f"{base}/checkpoint"
     )
     return rq.sum_counters(read_batches(spark, f"{base}/counters", COUNTER_SCHEMA)).select(
         "window_start", "window_end", "pool", "server", "requests"

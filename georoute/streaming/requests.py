@@ -50,7 +50,7 @@ def route_stream(
     """Route arriving requests with the batch routing plan against fixed map and member
     tables; each micro-batch is one idempotent output folder."""
     run_available(
-        dedupe_requests(stream).writeStream.foreachBatch(idempotent_batches(output, route_batch)),
+        dedupe_requests(stream).writeStream.foreachBatch(idempotent_batches(output, route_batch, keep=True)),
         checkpoint,
     )
 

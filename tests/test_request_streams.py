@@ -43,6 +43,27 @@ def test_small_files_share_a_batch(spark, tmp_path):
     assert table.count() == 20 and table.select("batch_id").distinct().count() == 1
 
 
+@pytest.mark.parametrize("run", [rq.route_stream])
+def test_arriving_requests_are_read_once(spark, tmp_path, run):
+    # Requests made up for this test.
+    made = [(i, dt.datetime(2024, 5, 1), "192.0.2.1", None, "GET", f"/f{i}", "h", "ua") for i in range(20)]
+    spark.createDataFrame(made, REQUESTS_SCHEMA).write.parquet(f"{tmp_path}/log")
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(path):
+        reads.add(1)
+        return path
+
+    def route(batch):
+        assert batch.distinct().count() == 20
+        return batch.select("request_id", "ts", F.col("src").alias("pool"), F.col("path").alias("server"))
+
+    stream = file_stream(spark, f"{tmp_path}/log", REQUESTS_SCHEMA).withColumn("path", seen("path"))
+    run(stream, route, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 20 and reads.value == 20
+
+
 def test_routed_requests_and_their_counts(spark, odd_dir):
     routed = routing.routed_log(spark, odd_dir).checkpoint()
     assert rows(streams.stream_route_requests(spark, odd_dir)) == rows(routed)
