@@ -73,7 +73,7 @@ def traffic_stats_stream(
     so no window state is kept; :func:`sum_counters` gives the totals."""
     run_available(
         dedupe_requests(stream).writeStream.foreachBatch(
-            idempotent_batches(output, lambda b: hourly_counts(route_batch(b)))
+            idempotent_batches(output, lambda b: hourly_counts(route_batch(b)), keep=True)
         ),
         checkpoint,
     )

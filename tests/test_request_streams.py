@@ -43,7 +43,7 @@ def test_small_files_share_a_batch(spark, tmp_path):
     assert table.count() == 20 and table.select("batch_id").distinct().count() == 1
 
 
-@pytest.mark.parametrize("run", [rq.route_stream])
+@pytest.mark.parametrize("run", [rq.route_stream, rq.traffic_stats_stream])
 def test_arriving_requests_are_read_once(spark, tmp_path, run):
     # Requests made up for this test.
     made = [(i, dt.datetime(2024, 5, 1), "192.0.2.1", None, "GET", f"/f{i}", "h", "ua") for i in range(20)]
