@@ -49,7 +49,9 @@ def apply_in_order(
             done = spark.read.parquet(f"{before}/done").first()[0]
             new = batch if done is None else batch.where(F.col("checked_at") >= done)
             rows = spark.read.parquet(f"{before}/checks").unionByName(new)
-        rows = rows.dropDuplicates(["server", "probe_id", "checked_at"]).checkpoint()
+        own = ["server", "probe_id", "checked_at"]
+        # Dealt first: few rows are copies, so looking for them in each file first would gain nothing.
+        rows = rows.repartition(*own).dropDuplicates(own).checkpoint()
         latest = rows.agg(F.max("checked_at")).first()[0]
         due_before = done if latest is None else max(latest - allowance_s, latest - allowance_s if done is None else done)
         due = rows.where(F.lit(False) if due_before is None else F.col("checked_at") < due_before)
@@ -120,11 +122,13 @@ def upsert_health(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        verdicts = hl.freshness_verdicts(batch.dropDuplicates(["probe_id"]), cfg)
-        verdicts.write.mode("overwrite").parquet(f"{history}/batch_id={batch_id}")
-        touched = verdicts.select("server").distinct()
-        past = spark.read.parquet(history).drop("batch_id").join(touched, "server", "left_semi")
-        past = past.dropDuplicates(["probe_id"])
+        ensure_checkpoint_dir(spark)
+        # Copies are dropped once, from the history: some may lie in earlier batches.
+        hl.freshness_verdicts(batch, cfg).write.mode("overwrite").parquet(f"{history}/batch_id={batch_id}")
+        known = spark.read.parquet(history)
+        touched = F.broadcast(known.where(F.col("batch_id") == batch_id).select("server").distinct())
+        past = known.select("probe_id", "server", "checked_at", "healthy", "reason").join(touched, "server", "left_semi")
+        past = past.repartition("probe_id").dropDuplicates(["probe_id"]).checkpoint()
         timeline = hl.health_timeline(past, fall=cfg.fall, rise=cfg.rise)
         latest = hl.latest_health(timeline)
         reason = past.groupBy("server").agg(
