@@ -1,8 +1,11 @@
-"""Forwarded addresses, white space, and days and hours in any session time zone."""
+"""Forwarded addresses, white space, members by weight, copies, and days and hours in any session
+time zone."""
+
+import hashlib
 
 from pyspark.sql import functions as F
 
-from georoute.operators.routing import client_address
+from georoute.operators.routing import client_address, weighted_assignment
 from georoute.plans import health, routing
 from georoute.sources.files import parse_endpoint_lines
 
@@ -29,3 +32,22 @@ def test_days_are_utc_in_any_session(spark, sf_small):
         assert sorted(map(str, health.daily_verdict_counts(spark, sf_small).collect())) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_members_by_weight(spark):
+    # Weights of every kind: none, few slots and more slots than a pool has parts.
+    weights = {"A": {"a": 0, "b": 1, "c": 2}, "B": {"d": 100_000, "e": 1, "f": 0, "g": 70_000}, "C": {"h": 1}}
+    members = spark.createDataFrame(
+        [(pool, server, weight, None) for pool, some in weights.items() for server, weight in some.items()],
+        "pool STRING, server STRING, weight INT, redirect_prefix STRING")
+    keys = spark.createDataFrame([(pool, str(i)) for pool in [*weights, "none"] for i in range(300)], "pool STRING, key STRING")
+
+    def chosen(pool, key):
+        slot = int(hashlib.md5(key.encode()).hexdigest()[:8], 16) % max(sum(weights.get(pool, {}).values()), 1)
+        for server, weight in weights.get(pool, {}).items():
+            if slot < weight:
+                return server
+            slot -= weight
+
+    got = weighted_assignment(keys, members, F.col("key")).collect()
+    assert len(got) == 1200 and all(r.server == chosen(r.pool, r.key) for r in got)
