@@ -40,8 +40,9 @@ def unrouted_clients(matched: DataFrame) -> DataFrame:
 
 def member_traffic_split(assigned: DataFrame, members: DataFrame) -> DataFrame:
     """Configured weight share against received request share per member, for pools that
-    got requests."""
-    counts = assigned.groupBy("pool", "server").agg(F.count(F.lit(1)).alias("requests"))
+    got requests. The counts, one row per member, are stored: they are read twice."""
+    ensure_checkpoint_dir(assigned.sparkSession)
+    counts = assigned.groupBy("pool", "server").agg(F.count(F.lit(1)).alias("requests")).checkpoint()
     pools = counts.groupBy("pool").agg(F.sum("requests").alias("pool_requests"))
     pool_w = Window.partitionBy("pool")
     shares = members.select(

@@ -120,3 +120,17 @@ def test_approx_top_paths(spark, matched):
         for f, c in got.items():
             assert true[f] >= 0.009 * n
             assert abs(c - true[f]) <= 0.001 * n
+
+
+def test_split_reads_requests_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(pool):
+        reads.add(1)
+        return pool
+
+    members = spark.createDataFrame([("A", "a", 3), ("A", "b", 1), ("B", "c", 1)], "pool STRING, server STRING, weight INT")
+    assigned = spark.createDataFrame([("A", "a")] * 4 + [("A", "b")] * 4, "pool STRING, server STRING").withColumn("pool", seen("pool"))
+    got = {(r.server, r.weight_share, r.requests, r.request_share) for r in traffic.member_traffic_split(assigned, members).collect()}
+    assert got == {("a", 0.75, 4, 0.5), ("b", 0.25, 4, 0.5)} and reads.value == 8
