@@ -6,7 +6,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from georoute.operators.routing import client_address, weighted_assignment
-from georoute.plans import health, routing
+from georoute.plans import health, inputs, routing
 from georoute.sources.files import parse_endpoint_lines
 
 
@@ -51,3 +51,9 @@ def test_members_by_weight(spark):
 
     got = weighted_assignment(keys, members, F.col("key")).collect()
     assert len(got) == 1200 and all(r.server == chosen(r.pool, r.key) for r in got)
+
+
+def test_copies_are_looked_for_after_rows_are_dealt(spark, odd_dir):
+    for rows in (inputs.distinct_requests, inputs.distinct_probes):
+        plan = rows(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
