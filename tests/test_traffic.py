@@ -7,7 +7,9 @@ import ipaddress
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from georoute.operators import traffic
 from georoute.plans import inputs, routing
 
 
