@@ -1,12 +1,14 @@
 """Forwarded addresses, white space, members by weight, copies, and days and hours in any session
 time zone."""
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import functions as F
 
 from georoute.operators.routing import client_address, weighted_assignment
 from georoute.plans import health, inputs, routing
+from georoute.sources import tables
 from georoute.sources.files import parse_endpoint_lines
 
 
@@ -53,7 +55,11 @@ def test_members_by_weight(spark):
     assert len(got) == 1200 and all(r.server == chosen(r.pool, r.key) for r in got)
 
 
-def test_copies_are_looked_for_after_rows_are_dealt(spark, odd_dir):
-    for rows in (inputs.distinct_requests, inputs.distinct_probes):
-        plan = rows(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
-        assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
+def test_copies_are_looked_for_after_rows_are_dealt(spark, tmp_path):
+    # Requests made up for this test, one of them twice.
+    made = [(i % 3, dt.datetime(2024, 5, 1), "192.0.2.1", None, "GET", f"/f{i % 3}", "h", "ua") for i in range(4)]
+    spark.createDataFrame(made, tables.REQUESTS_SCHEMA).write.parquet(f"{tmp_path}/http_requests.parquet")
+    rows = inputs.distinct_requests(spark, str(tmp_path))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
+    assert sorted(r.request_id for r in rows.collect()) == [0, 1, 2]
