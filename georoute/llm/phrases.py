@@ -28,8 +28,9 @@ from georoute.session import ensure_checkpoint_dir
 LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
-#: Text bytes that one task counts at a time.
-SLICE_BYTES = 8 << 20
+#: Text bytes that one task counts at a time. Counting takes about 60 times as much memory; larger
+#: slices hold fewer distinct windows in all, which saves little.
+SLICE_BYTES = 2 << 20
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _WORD = ~(_BREAKS | np.isin(np.arange(256), list(b" \t")))

@@ -2,11 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from georoute.llm.phrases import collocations, score_phrases
+from georoute.llm.phrases import collocations, count_pairs, count_windows, score_phrases
 
 SCHEMA = "doc_id bigint, text string, lang string, n string, words int"
 
@@ -62,3 +65,16 @@ def test_scores_of_very_large_counts_are_exact(spark):
 
 def test_an_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_memory_does_not_follow_the_size_of_a_batch():
+    rng = random.Random(4)
+    texts = [" ".join(f"{rng.randrange(5_000)}" for _ in range(500)) for _ in range(4_000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * len(texts)})
+    everything = np.full(1, -1, np.int64).view(np.uint64)
+    for count in (count_pairs, lambda batches: count_windows(batches, everything)):
+        tracemalloc.start()
+        assert sum(sum(part.column("n").to_pylist()) for part in count(iter([batch]))) >= 499 * len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 150 << 20
