@@ -31,7 +31,8 @@ from georoute.llm.words import mix, row_slices
 DROPOUT = 0.1
 SEED = 1
 MODEL = "piece_bpe_32k.model"
-SLICE_BYTES = 4 << 20
+#: Text bytes that one task encodes at a time, in about 50 times as much memory.
+SLICE_BYTES = 1 << 20
 #: Parts of up to so many characters are merged side by side, in blocks of so many parts.
 LONGEST = 61
 BLOCK = 1 << 14
@@ -246,6 +247,20 @@ def decode_texts(ids: np.ndarray, sizes: np.ndarray, texts: pa.Array) -> list[by
     return [bytes(letters[a + 1:b]) for a, b in zip(at, at[1:])]
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], own: Encoder, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+    """``doc_id, pieces, n_pieces, lossless`` of the rows ``doc_id, text``, a slice at a time;
+    ``texts`` are those of :func:`piece_texts`."""
+    for rows in row_slices(batches, "text", SLICE_BYTES):
+        column = rows.column("text").to_pylist()
+        ids, sizes = own.encode(column, rows.column("doc_id").to_pylist())
+        missing = pa.array([t is None for t in column], pa.bool_())
+        pieces = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(ids), mask=missing)
+        lossless = [None if t is None else d == t.encode() for d, t in zip(decode_texts(ids, sizes, texts), column)]
+        yield pa.RecordBatch.from_arrays(
+            [rows.column("doc_id"), pieces, pa.array(sizes), pa.array(lossless, pa.bool_())],
+            ["doc_id", "pieces", "n_pieces", "lossless"])
+
+
 def _share(spark: SparkSession, model: str) -> str:
     """Send the vocabulary file to all executors; returns its name there."""
     spark.sparkContext.addFile(model)
@@ -264,16 +279,7 @@ def encode(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = SE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = SparkFiles.get(name)
-        own, texts = encoder(path, dropout, seed), piece_texts(path)
-        for rows in row_slices(batches, "text", SLICE_BYTES):
-            column = rows.column("text").to_pylist()
-            ids, sizes = own.encode(column, rows.column("doc_id").to_pylist())
-            missing = pa.array([t is None for t in column], pa.bool_())
-            pieces = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(ids), mask=missing)
-            lossless = [None if t is None else d == t.encode() for d, t in zip(decode_texts(ids, sizes, texts), column)]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pieces, pa.array(sizes), pa.array(lossless, pa.bool_())],
-                ["doc_id", "pieces", "n_pieces", "lossless"])
+        return encode_batches(batches, encoder(path, dropout, seed), piece_texts(path))
 
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {id_type}, pieces array<int>, n_pieces bigint, lossless boolean")

@@ -2,13 +2,15 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from georoute.llm.pieces import MODEL, decode, encode, encoder
+from georoute.llm.pieces import MODEL, decode, encode, encode_batches, encoder, piece_texts
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +85,13 @@ def test_more_dropout_gives_more_pieces_and_an_empty_table_none(spark, model):
     sizes = [encode(docs, model, p).agg({"n_pieces": "sum"}).first()[0] for p in (0.0, 0.4, 1.0)]
     assert sizes[0] < sizes[1] < sizes[2]
     assert encode(docs.limit(0), model).count() == 0
+
+
+def test_memory_does_not_follow_the_size_of_a_batch(model):
+    own, texts = encoder(model, 0.1, 1), piece_texts(model)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1_600), "text": ["the following information " * 100] * 1_600})
+    tracemalloc.start()
+    assert sum(part.num_rows for part in encode_batches(iter([batch]), own, texts)) == 1_600
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
