@@ -55,6 +55,17 @@ def test_matches_brute_force(spark, sf_mid, odd_dir, budget):
             assert (r.network, r.backend) == want.get(r.src, (None, None)), r
 
 
+@pytest.mark.parametrize("budget", [lookup.MATCH_BYTES, 0])
+def test_rows_are_never_sorted_by_address(spark, budget):
+    """Made-up requests, most of them from one address."""
+    reqs = spark.createDataFrame([(i, "10.0.0.1" if i % 10 else "11.0.0.1") for i in range(500)] + [(500, None), (501, "x")], "id int, src string")
+    networks = spark.createDataFrame([("10.0.0.0/8", "a"), ("10.0.0.0/24", "b")], "network string, backend string")
+    out = lookup.longest_prefix_join(reqs, "src", networks, broadcast_bytes=budget)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and ("BroadcastHashJoin" if budget else "ShuffledHashJoin") in plan
+    assert sorted((r.id, r.backend) for r in out.collect()) == [(i, "b" if i < 500 and i % 10 else None) for i in range(502)]
+
+
 def test_job_keeps_every_request(spark, sf_mid):
     out = routing.longest_prefix_join(spark, sf_mid)
     assert out.count() == inputs.distinct_requests(spark, sf_mid).count()
