@@ -69,10 +69,10 @@ def requests_by_country(matched: DataFrame, networks: DataFrame) -> DataFrame:
     countries = networks.groupBy("network").agg(F.min("iso3").alias("iso3"))
     counts = _per_network(matched).join(countries, "network", "left").groupBy("iso3", "backend").agg(
         F.sum("requests").alias("requests"))
-    total = counts.agg(F.sum("requests").alias("total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "iso3", "backend", "requests", (F.col("requests") / F.col("total")).alias("share")
-    )
+    # One row per country and backend, so a window over all of them is small. A total apart from
+    # the counts would match every request again.
+    total = F.sum("requests").over(Window.partitionBy())
+    return counts.select("iso3", "backend", "requests", (F.col("requests") / total).alias("share"))
 
 
 def hot_clients(matched: DataFrame, k: int) -> DataFrame:

@@ -136,3 +136,12 @@ def test_split_reads_requests_once(spark):
     assigned = spark.createDataFrame([("A", "a")] * 4 + [("A", "b")] * 4, "pool STRING, server STRING").withColumn("pool", seen("pool"))
     got = {(r.server, r.weight_share, r.requests, r.request_share) for r in traffic.member_traffic_split(assigned, members).collect()}
     assert got == {("a", 0.75, 4, 0.5), ("b", 0.25, 4, 0.5)} and reads.value == 8
+
+
+def test_countries_are_counted_in_one_pass_over_the_requests(spark):
+    matched = spark.createDataFrame([("n1", "a"), ("n1", "a"), ("n2", "b"), (None, None)], "network string, backend string")
+    networks = spark.createDataFrame([("n1", "DEU"), ("n1", "AUT"), ("n2", "FRA")], "network string, iso3 string")
+    out = traffic.requests_by_country(matched, networks)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert sum("Scan ExistingRDD" in line and "backend" in line for line in plan.splitlines()) == 1
+    assert {tuple(r) for r in out.collect()} == {("AUT", "a", 2, 0.5), ("FRA", "b", 1, 0.25), (None, None, 1, 0.25)}
